@@ -125,7 +125,7 @@ def unlocated_queue_ends(queues: DataFrame, detectors: DataFrame) -> DataFrame:
     from ridgeline.operators.joins import bounded_broadcast
 
     sites = bounded_broadcast(_detector_sites(detectors).select(*DETECTOR_KEY))
-    return queues.join(sites, on=DETECTOR_KEY, how="left_anti")
+    return queues.join(sites, on=DETECTOR_KEY, how="left_anti").select(*queues.columns)
 
 
 # Marker colours and opacities of a queue end by its age in minutes (0 to 3).
