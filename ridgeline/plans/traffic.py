@@ -132,3 +132,25 @@ def flow_parquet_roundtrip(spark: SparkSession, tables_dir: str, road: str = "E4
     if stored != written:
         raise RuntimeError(f"flow store holds {stored} rows, {written} were written")
     return rd_src.read_flow_parquet(spark, path, road, status)
+
+
+def ingest_reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Parse the late lines, append good ones to a typed table, quarantine the rest."""
+    from ridgeline.sources import late_lines
+
+    lines = late_lines.read_reading_lines(spark, table_path(tables_dir, "reading_lines"))
+    root = work_path(spark, "late-readings")
+    late_lines.ingest_reading_lines(lines, f"{root}/readings", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/readings")
+
+
+def merge_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merge the late lines into readings and commit the result as a new snapshot."""
+    from ridgeline.sources import late_lines
+
+    lines = late_lines.read_reading_lines(spark, table_path(tables_dir, "reading_lines"))
+    root = work_path(spark, "merged-readings")
+    late = late_lines.ingest_reading_lines(lines, f"{root}/late", f"{root}/quarantine")
+    merged = late_lines.merge_late_readings(_readings(spark, tables_dir), late)
+    late_lines.commit_snapshot(merged, f"{root}/readings")
+    return late_lines.read_current_snapshot(spark, f"{root}/readings")
