@@ -47,23 +47,25 @@ def with_density(valid: DataFrame) -> DataFrame:
     return valid.withColumn("density", density(F.col("flow_in"), F.col("average_speed")))
 
 
-def density_changes(valid: DataFrame) -> DataFrame:
-    """Density, its change from the detector's previous valid reading, and the gap.
+CHANGE_ORDER = ["ts", "flow_in", "average_speed"]
+CHANGE_CARRY = ["density", "_secs"]
 
-    Per detector (road, km_ref, lane), rows are ordered by ts, flow_in and
-    average_speed.  ``time_diff`` is the difference of whole epoch seconds;
-    both differences are NULL on a detector's first row.  The window is split
-    by calendar day (see :func:`previous_row`), so a detector holding a large
-    share of all readings still spreads over many tasks.
-    """
-    base = (
+
+def day_bucket():
+    return F.to_date("ts")
+
+
+def prepared_readings(valid: DataFrame) -> DataFrame:
+    """Valid readings with non-NULL ts and lane, density and epoch seconds."""
+    return (
         with_density(valid.where(F.col("ts").isNotNull() & F.col("lane").isNotNull()))
         .withColumn("_secs", epoch_seconds(F.col("ts")))
     )
-    linked = previous_row(
-        base, keys=DETECTOR_KEY, bucket=F.to_date("ts"),
-        order=["ts", "flow_in", "average_speed"], carry=["density", "_secs"],
-    )
+
+
+def changes_from_prepared(base: DataFrame, last_rows: DataFrame | None = None) -> DataFrame:
+    linked = previous_row(base, keys=DETECTOR_KEY, bucket=day_bucket(), order=CHANGE_ORDER,
+                          carry=CHANGE_CARRY, last_rows=last_rows)
     return linked.select(
         "ts", "road", "km_ref", "lane", "flow_in", "average_speed", "density",
         (F.col("density") - F.col("prev_density")).alias("density_diff"),
@@ -71,6 +73,18 @@ def density_changes(valid: DataFrame) -> DataFrame:
     )
 
 
+def density_changes(valid: DataFrame) -> DataFrame:
+    """Density, its change from the detector's previous valid reading, and the gap.
+
+    Per detector (road, km_ref, lane), rows are ordered by ts, flow_in and
+    average_speed.  ``time_diff`` is the difference of whole epoch seconds;
+    both differences are NULL on a detector's first row.  The window is split
+    by calendar day (see :func:`previous_row`), so a detector holding a large
+    share of all readings still spreads over many tasks.
+    """
+    return changes_from_prepared(prepared_readings(valid))
+
+
 def queue_ends(changes: DataFrame, density_min: float = 30.0, jump_min: float = 20.0,
                gap_s: int = 60) -> DataFrame:
     """Readings exactly ``gap_s`` after their predecessor whose density exceeds
