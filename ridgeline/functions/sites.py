@@ -22,14 +22,17 @@ def parse_site(text: Column) -> Column:
     all give a NULL struct, never a struct of NULLs, so a failed parse can
     never equal another one in a join.
     """
-    km = F.regexp_extract(text, SITE_PATTERN, 2).try_cast("bigint")
-    metres = F.regexp_extract(text, SITE_PATTERN, 3).try_cast("bigint")
+    # One regex decides the match; the pieces are then cut with plain string
+    # functions (the road ends at the only space, the rest holds one comma).
+    rest = F.substring_index(text, " ", -1)
+    km = F.substring_index(rest, ",", 1).try_cast("bigint")
+    metres = F.substring_index(rest, ",", -1).try_cast("bigint")
     total = F.try_add(F.try_multiply(km, F.lit(1000)), metres)
     ok = text.rlike(SITE_PATTERN) & total.between(INT_MIN, INT_MAX)
     return F.when(
         ok,
         F.struct(
-            F.regexp_extract(text, SITE_PATTERN, 1).alias("road"),
+            F.substring_index(text, " ", 1).alias("road"),
             total.cast("int").alias("km_ref"),
         ),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions.sites import lane_from_code, parse_site
+from ridgeline.functions.traffic import EPOCH_NTZ as EPOCH_NTZ_SQL
 from ridgeline.functions.traffic import density, epoch_seconds
 from ridgeline.operators.windows import previous_row
 
@@ -63,9 +64,45 @@ def prepared_readings(valid: DataFrame) -> DataFrame:
     )
 
 
+_SHIFT_SPEED = 2 ** 17          # room for a short value plus a NULL code
+_SHIFT_TS = 2 ** 34
+
+
+def _code(v):
+    # NULL sorts first: code 0; a short value v maps to v + 32769 (1 .. 65536).
+    return F.coalesce(v.cast("long") + F.lit(32769), F.lit(0))
+
+
+def _decode(c):
+    return F.when(c > 0, c - F.lit(32769))
+
+
+def last_reading_per_day(prepared: DataFrame) -> DataFrame:
+    """The last reading of every (detector, day) in (ts, flow_in, average_speed) order.
+
+    The order is packed into one ``decimal(38,0)`` key (microseconds, then
+    the two shorts with NULL lowest), so the largest key is found by a hash
+    aggregate with map-side partial combine instead of a sort; density and
+    epoch seconds are decoded from it.  ``_last`` keeps the key first, so
+    summaries of several batches also combine with a plain ``max``.
+    """
+    us = F.timestamp_diff("MICROSECOND", F.expr(EPOCH_NTZ_SQL), F.col("ts")).cast("decimal(38,0)")
+    key = (us * F.lit(_SHIFT_TS).cast("decimal(38,0)")
+           + _code(F.col("flow_in")) * F.lit(_SHIFT_SPEED) + _code(F.col("average_speed")))
+    packed = prepared.groupBy(*DETECTOR_KEY, day_bucket().alias("_bucket")).agg(F.max(key).alias("_key"))
+    ts_us = F.floor(F.col("_key") / F.lit(_SHIFT_TS)).cast("long")
+    rest = (F.col("_key") - ts_us.cast("decimal(38,0)") * F.lit(_SHIFT_TS)).cast("long")
+    flow = _decode(F.floor(rest / F.lit(_SHIFT_SPEED)).cast("long"))
+    speed = _decode(rest % F.lit(_SHIFT_SPEED))
+    secs = ((ts_us - ts_us % F.lit(1_000_000)) / F.lit(1_000_000)).cast("long")
+    return packed.select(*DETECTOR_KEY, "_bucket", F.struct(
+        F.col("_key"), density(flow, speed).alias("density"), secs.alias("_secs")).alias("_last"))
+
+
 def changes_from_prepared(base: DataFrame, last_rows: DataFrame | None = None) -> DataFrame:
+    last = last_rows if last_rows is not None else last_reading_per_day(base)
     linked = previous_row(base, keys=DETECTOR_KEY, bucket=day_bucket(), order=CHANGE_ORDER,
-                          carry=CHANGE_CARRY, last_rows=last_rows)
+                          carry=CHANGE_CARRY, last_rows=last)
     return linked.select(
         "ts", "road", "km_ref", "lane", "flow_in", "average_speed", "density",
         (F.col("density") - F.col("prev_density")).alias("density_diff"),

@@ -12,6 +12,7 @@ from ridgeline.functions import vectors
 from ridgeline.models import features as feat
 from ridgeline.models import regression as reg
 from ridgeline.operators import songs as ops
+from ridgeline.operators.partitioning import spread
 from ridgeline.session import table_path, work_path
 from ridgeline.sources import songs as src
 
@@ -24,7 +25,7 @@ GIVEN_SCALAR = 1.5
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return src.read_song_lines(spark, table_path(tables_dir, "song_lines"))
+    return spread(src.read_song_lines(spark, table_path(tables_dir, "song_lines")))
 
 
 def read_songs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.operators import markers, traffic
+from ridgeline.operators.partitioning import spread
 from ridgeline.session import table_path, work_path
 from ridgeline.sources import detectors as det_src
 from ridgeline.sources import readings as rd_src
 
 
 def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rd_src.read_readings(spark, table_path(tables_dir, "readings"))
+    return spread(rd_src.read_readings(spark, table_path(tables_dir, "readings")))
 
 
 def _detectors(spark: SparkSession, tables_dir: str) -> DataFrame:
