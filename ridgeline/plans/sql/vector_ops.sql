@@ -15,5 +15,5 @@ SELECT line_id,
        features[1]*0.5 + features[2]*-1.0 + features[3]*2.0 AS dot,
        list_transform(features, lambda x: x * 1.5) AS scaled,
        [features[1] + 0.5, features[2] - 1.0, features[3] + 2.0] AS summed,
-       [1.5, 1.5, 1.5] AS filled
+       [CAST(1.5 AS DOUBLE), CAST(1.5 AS DOUBLE), CAST(1.5 AS DOUBLE)] AS filled
 FROM rows
