@@ -114,9 +114,17 @@ def squared_loss_gradient(spark: SparkSession, tables_dir: str, w=GIVEN_WEIGHTS_
     return reg.squared_loss_gradient(rows, w)
 
 
+# Finished gradient-descent fits of this process, by (tables folder, iterations).
+_FITS: dict = {}
+
+
 def _gradient_descent(spark: SparkSession, tables_dir: str, iters: int = 100):
-    rows = _features(spark, tables_dir, indices=tuple(range(1, 11))).where(F.col("source") == "train")
-    return reg.GradientDescentRegression(maxIter=iters, stepSize=1.0).fit(rows)
+    """Fits once per tables folder; the weights and the error trace share the fit."""
+    key = (tables_dir, iters)
+    if key not in _FITS:
+        rows = _features(spark, tables_dir, indices=tuple(range(1, 11))).where(F.col("source") == "train")
+        _FITS[key] = reg.GradientDescentRegression(maxIter=iters, stepSize=1.0).fit(rows)
+    return _FITS[key]
 
 
 def fit_gradient_descent(spark: SparkSession, tables_dir: str, iters: int = 100) -> DataFrame:

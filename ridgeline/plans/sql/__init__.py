@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each file is named for the job whose result it states and reads the tables
 as views under their own names.  Tests compare the Spark job with it.
@@ -15,6 +15,6 @@ def load(name: str) -> str:
 
 
 def names() -> list[str]:
-    """Names of all reference SQL files."""
+    """Names of all expected-result SQL files."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
                   if p.name.endswith(".sql"))
