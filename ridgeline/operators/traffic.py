@@ -319,3 +319,19 @@ def confirmed_queues(queues: DataFrame, changes: DataFrame, topology: DataFrame,
         F.coalesce("upstream_dense", F.lit(False)).alias("upstream_dense"),
         (F.coalesce("downstream_dense", F.lit(False)) | F.coalesce("upstream_dense", F.lit(False))).alias("confirmed"),
     )
+
+
+def detector_hourly_profile(points: DataFrame) -> DataFrame:
+    """Mean flow, speed and density per detector and hour of day.
+
+    Input: fundamental-diagram points.  Readings with NULL density (zero
+    speed) count for flow and speed but not for density.  A plain
+    ``groupBy`` with map-side partial aggregation: the output has at most
+    24 rows per detector, whatever the number of days covered.
+    """
+    return points.groupBy("road", "km_ref", "lane", "hour").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.avg("flow_in").alias("mean_flow"),
+        F.avg("average_speed").alias("mean_speed"),
+        F.avg("density").alias("mean_density"),
+    )

@@ -155,3 +155,8 @@ def merge_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     merged = late_lines.merge_late_readings(_readings(spark, tables_dir), late)
     late_lines.commit_snapshot(merged, f"{root}/readings")
     return late_lines.read_current_snapshot(spark, f"{root}/readings")
+
+
+def detector_hourly_profile(spark: SparkSession, tables_dir: str, road: str = "E4N") -> DataFrame:
+    """Typical daily pattern of every detector: means per hour of day."""
+    return traffic.detector_hourly_profile(fundamental_diagram(spark, tables_dir, road))
