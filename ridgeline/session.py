@@ -64,3 +64,34 @@ def work_path(spark: SparkSession, name: str) -> str:
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``ridgeline`` importable by the Python workers of this session.
+
+    Jobs that run Python on executors (Arrow-batched NumPy in
+    ``applyInPandas`` / ``mapInPandas``) need the package there.  Like
+    ``--py-files``, this zips the package once per Spark context and adds it
+    with ``addPyFile``, which distributes it to every executor.
+    """
+    sc = spark.sparkContext
+    key = (id(sc), sc.applicationId)
+    if key in _SHIPPED:
+        return
+    import tempfile
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="ridgeline-code-")
+    archive = os.path.join(folder, "ridgeline.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(key)
