@@ -122,15 +122,18 @@ def density_changes(valid: DataFrame) -> DataFrame:
     return changes_from_prepared(prepared_readings(valid))
 
 
+def consecutive_readings(changes: DataFrame, gap_s: int = 60) -> DataFrame:
+    """Readings exactly ``gap_s`` seconds after their predecessor (a detector's
+    first reading has no gap and drops out)."""
+    return changes.where(F.col("time_diff") == gap_s)
+
+
 def queue_ends(changes: DataFrame, density_min: float = 30.0, jump_min: float = 20.0,
                gap_s: int = 60) -> DataFrame:
     """Readings exactly ``gap_s`` after their predecessor whose density exceeds
     ``density_min`` and rose by more than ``jump_min`` (all strict)."""
-    return changes.where(
-        (F.col("time_diff") == gap_s)
-        & (F.col("density") > density_min)
-        & (F.col("density_diff") > jump_min)
-    )
+    return consecutive_readings(changes, gap_s).where(
+        (F.col("density") > density_min) & (F.col("density_diff") > jump_min))
 
 
 def fundamental_diagram(valid: DataFrame) -> DataFrame:
@@ -227,35 +230,10 @@ def queue_snapshot(located: DataFrame, at: str) -> DataFrame:
 
 
 def speed_histogram(valid: DataFrame, buckets: int = 10) -> DataFrame:
-    """Equal-width histogram of average speed, empty buckets included.
+    """Equal-width histogram of average speed, empty buckets included."""
+    from ridgeline.operators.stats import histogram
 
-    The two edges come from one aggregate (two numbers reach the Spark
-    driver); counting is a ``groupBy`` with map-side partial aggregation,
-    and the zero fill is a join with a ``buckets``-row range.
-    """
-    spark = valid.sparkSession
-    speeds = valid.select(F.col("average_speed").cast("double").alias("v")).where(F.col("v").isNotNull())
-    edges = speeds.agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("v").alias("n")).first()
-    if edges is None or edges["n"] == 0:
-        return spark.createDataFrame([], "bucket int, lower double, upper double, frequency bigint")
-    lo, hi = float(edges["lo"]), float(edges["hi"])
-    if lo == hi:
-        return spark.createDataFrame([(0, lo, lo, int(edges["n"]))],
-                                     "bucket int, lower double, upper double, frequency bigint")
-    width = (hi - lo) / buckets
-    bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1)).cast("int")
-    counts = speeds.groupBy(bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("frequency"))
-    grid = spark.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-    return (
-        grid.join(F.broadcast(counts), "bucket", "left")
-        .select(
-            "bucket",
-            (F.lit(lo) + F.col("bucket") * F.lit(width)).alias("lower"),
-            F.when(F.col("bucket") == buckets - 1, F.lit(hi))
-             .otherwise(F.lit(lo) + (F.col("bucket") + 1) * F.lit(width)).alias("upper"),
-            F.coalesce(F.col("frequency"), F.lit(0)).cast("bigint").alias("frequency"),
-        )
-    )
+    return histogram(valid, "average_speed", buckets)
 
 
 def detector_topology(detectors: DataFrame) -> DataFrame:

@@ -99,3 +99,25 @@ def test_detector_topology(spark):
         "detector_id smallint, mcs_ds_refer string, lane_id smallint").withColumn("y", F.lit(0.0)).withColumn("x", F.lit(0.0))
     out = {(r.lane, r.km_ref): (r.prev_km_ref, r.next_km_ref) for r in traffic.detector_topology(dets).collect()}
     assert out == {(1, 1000): (None, 2000), (1, 2000): (1000, 3000), (1, 3000): (2000, None), (2, 2000): (None, None)}
+
+
+def test_run_sql_and_counts(spark):
+    from ridgeline.operators.stats import row_count
+    from ridgeline.sources.sql import run_sql
+
+    songs = spark.createDataFrame([(1998.0,), (1999.0,), (2000.0,), (2001.0,)], "year double")
+    n = run_sql(spark, "SELECT count(*) AS n FROM songs WHERE year > 1998 AND year <= 2000", songs=songs).first().n
+    assert n == 2
+    assert row_count(songs).first().rows == 4
+
+
+def test_flow_csv_round_trip(spark, tmp_path):
+    from ridgeline.sources.readings import read_flow_csv
+
+    # Made-up export lines: padded fields, a bad number, milliseconds.
+    text = ("2016-06-06 05:00:00.900; E4N 26,050 ;49;1;20;40;0;3;0;0;0;MCS-3.1\n"
+            "2016-06-06 05:01:00.000;E4N 26,050;49;1;x;40;0;3;0;0;0;MCS-3.1\n")
+    (tmp_path / "flow.csv").write_text(text)
+    rows = read_flow_csv(spark, str(tmp_path)).orderBy("ts").collect()
+    assert rows[0].ds_reference == "E4N 26,050" and rows[0].flow_in == 20 and rows[0].ts.microsecond == 900000
+    assert rows[1].flow_in is None and rows[1].status == 3
