@@ -9,16 +9,19 @@ from pyspark.sql import SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "ridgeline",
-                  shuffle_partitions: int = 8) -> SparkSession:
+                  shuffle_partitions: int = 8, driver_memory: str = "8g") -> SparkSession:
     """Session with adaptive execution on and the web UI off.
 
-    On a cluster, leave ``master`` to spark-submit and size
-    ``spark.sql.shuffle.partitions`` to the data (about 128 MB per task).
+    In local mode every task runs in the driver JVM, so ``driver_memory`` is
+    the memory of all tasks.  On a cluster, leave ``master`` and memory to
+    spark-submit and size ``spark.sql.shuffle.partitions`` to the data
+    (about 128 MB per task).
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
