@@ -121,3 +121,46 @@ def test_flow_csv_round_trip(spark, tmp_path):
     rows = read_flow_csv(spark, str(tmp_path)).orderBy("ts").collect()
     assert rows[0].ds_reference == "E4N 26,050" and rows[0].flow_in == 20 and rows[0].ts.microsecond == 900000
     assert rows[1].flow_in is None and rows[1].status == 3
+
+
+def test_confirmed_queues(spark):
+    topo_rows = [(1, "E4N 1,000", 1), (2, "E4N 2,000", 1), (3, "E4N 3,000", 1)]
+    dets = spark.createDataFrame(topo_rows, "detector_id smallint, mcs_ds_refer string, lane_id smallint") \
+        .withColumn("y", F.lit(59.0)).withColumn("x", F.lit(18.0))
+    topology = traffic.detector_topology(dets)
+    cols = "ts timestamp_ntz, road string, km_ref int, lane smallint, flow_in smallint, " \
+           "average_speed smallint, density double, density_diff double, time_diff bigint"
+    queues = spark.createDataFrame(
+        [(_ts("2016-06-06 05:01:00"), "E4N", 1000, 1, 40, 60, 40.0, 25.0, 60),
+         (_ts("2016-06-06 05:01:00"), "E4N", 3000, 1, 40, 60, 40.0, 25.0, 60)], cols)
+    changes = spark.createDataFrame(
+        [(_ts("2016-06-06 05:03:00"), "E4N", 2000, 1, 40, 60, 40.0, 0.0, 60),      # dense, 2 min later
+         (_ts("2016-06-06 05:30:00"), "E4N", 2000, 1, 40, 60, 40.0, 0.0, 60)], cols)  # too late
+    out = {r.km_ref: (r.downstream_dense, r.upstream_dense, r.confirmed)
+           for r in traffic.confirmed_queues(queues, changes, topology).collect()}
+    assert out == {1000: (True, False, True), 3000: (False, True, True)}
+
+
+def test_geojson_collections(spark):
+    import json
+
+    from ridgeline.operators import markers
+
+    dets = spark.createDataFrame([(1, "E4N 1,000", 1, 59.0, 18.0), (2, "E4N 2,000", 1, 59.1, 18.1)],
+                                 "detector_id smallint, mcs_ds_refer string, lane_id smallint, y double, x double")
+    marks = markers.detector_markers(dets)
+    assert markers.validate_markers(marks).first().all_valid
+    located = spark.createDataFrame(
+        [(_ts("2016-06-06 05:01:00"), "E4N", 1000, 1, 40.0, 25.0, 1, 59.0, 18.0)],
+        "ts timestamp_ntz, road string, km_ref int, lane smallint, density double, density_diff double, "
+        "detector_id smallint, y double, x double")
+    frames = traffic.queue_map_frames(located, "2016-06-06 05:00:00", "2016-06-06 05:10:00")
+    out = markers.geojson_collections(marks, frames).collect()
+    layers = {}
+    for r in out:
+        doc = json.loads(r.geojson)
+        assert doc["type"] == "FeatureCollection" and len(doc["features"]) == r.features
+        assert all(f["geometry"]["type"] == "MultiPolygon" for f in doc["features"])
+        layers.setdefault(r.layer, 0)
+        layers[r.layer] += 1
+    assert layers == {"detectors": 1, "queues": 2}     # frames 05:03 and 05:04 (ages 2 and 3)
