@@ -87,3 +87,19 @@ def test_training_beats_chance(spark):
     acc = nn.predict(test, run.params, cfg, ("image_id", "label")).agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
     assert acc > 0.9
     assert nn.nearest_centroid_accuracy(train, test) > 0.9
+
+
+def test_minibatches_cover_each_row_once_and_ignore_partitioning(spark):
+    rows = [(i, "train", i % 10, [0.0] * 784) for i in range(250)]
+    df = spark.createDataFrame(rows, "image_id bigint, split string, label int, pixels array<float>")
+    a = {r.image_id: (r.batch, r.position) for r in ops.assign_minibatches(df, size=100, seed=3).collect()}
+    b = {r.image_id: (r.batch, r.position)
+         for r in ops.assign_minibatches(df.repartition(7), size=100, seed=3).collect()}
+    assert a == b and sorted(a) == list(range(250))
+    sizes = {}
+    for batch, pos in a.values():
+        sizes[batch] = sizes.get(batch, 0) + 1
+    assert sizes == {0: 100, 1: 100, 2: 50}
+    assert sorted(a.values()) == [(bt, p) for bt in range(3) for p in range(sizes[bt])]
+    other = {r.image_id: r.batch for r in ops.assign_minibatches(df, size=100, seed=3, epoch=1).collect()}
+    assert other != {k: v[0] for k, v in a.items()}
