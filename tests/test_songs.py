@@ -111,3 +111,12 @@ def test_elastic_net_near_least_squares(spark):
     best = cv.bestModel
     rmse = reg.rmse_of(best.transform(reg.with_vector(df))).first().rmse
     assert rmse <= 1.05 * ols
+
+
+def test_profile_of_no_songs(spark):
+    empty = spark.createDataFrame([], "line_id bigint, year double, feature1 double, feature2 double, feature3 double")
+    row = ops.profile_songs(empty).first()
+    assert row.songs == 0 and row.in_1998_2000 == 0 and row.year_2005 == 0
+    assert row.min_year is None and row.max_year is None and row.mean_year is None
+    assert [r.songs for r in ops.songs_per_year(empty).collect()] == [0] * 10
+    assert ops.preview_songs(empty).count() == 0
