@@ -41,3 +41,29 @@ def test_stream_ingest_restarts_without_repeats(spark, tmp_path):
     start_line_ingest(spark, src, out, ckpt).awaitTermination()      # nothing new
     assert sorted((r.batch_id, r.line_no) for r in ingested_readings(spark, out).collect()) == [(1, 1), (2, 1)]
     assert [(r.batch_id, r.line_no) for r in quarantined_lines(spark, out).collect()] == [(1, 2)]
+
+
+def test_merge_keeps_latest_delivery_and_is_idempotent(spark):
+    from collections import Counter
+    import datetime
+
+    from ridgeline.sources.late_lines import merge_late_readings
+
+    t1 = datetime.datetime(2016, 6, 6, 5, 0)
+    t2 = datetime.datetime(2016, 6, 6, 5, 1)
+
+    def reading(ts, site, flow):
+        return (ts, site, 49, 1, flow, 60, 0, 3, 0, 0, 0, "MCS")
+
+    stored = spark.createDataFrame([reading(t1, "E4N 1,000", 10), reading(t1, "E4N 1,000", 10),
+                                    reading(t2, "E4N 1,000", 11), reading(t1, None, 12)], READINGS_SCHEMA)
+    late_schema = "batch_id bigint, line_no int, " + ", ".join(f"{f.name} {f.dataType.simpleString()}"
+                                                              for f in READINGS_SCHEMA.fields)
+    late = spark.createDataFrame([(1, 1, *reading(t1, "E4N 1,000", 20)), (2, 5, *reading(t1, "E4N 1,000", 30)),
+                                  (2, 6, *reading(t1, None, 40))], late_schema)
+    merged = merge_late_readings(stored, late)
+    flows = Counter((r.ts, r.ds_reference, r.flow_in) for r in merged.collect())
+    assert flows == Counter({(t1, "E4N 1,000", 30): 1, (t2, "E4N 1,000", 11): 1, (t1, None, 12): 1, (t1, None, 40): 1})
+    keyed = late.where("ds_reference IS NOT NULL")
+    again = Counter((r.ts, r.ds_reference, r.flow_in) for r in merge_late_readings(merged, keyed).collect())
+    assert again == flows
