@@ -120,3 +120,13 @@ def test_profile_of_no_songs(spark):
     assert row.min_year is None and row.max_year is None and row.mean_year is None
     assert [r.songs for r in ops.songs_per_year(empty).collect()] == [0] * 10
     assert ops.preview_songs(empty).count() == 0
+
+
+def test_load_songs_registers_view_and_quarantine(spark, tmp_path):
+    from ridgeline.sources.songs import load_songs
+
+    lines = _lines(spark, [(1, "train", "2001,0.1,0.2,0.3"), (2, "train", "NA,0.1,0.2,0.3"),
+                           (3, "train", "2005, 1e-1 ,0.2,0.3")])
+    load_songs(spark, lines, str(tmp_path / "q"))
+    assert spark.sql("SELECT count(*) AS n FROM songs WHERE year > 2000").first().n == 2
+    assert [r.line_id for r in spark.read.parquet(str(tmp_path / "q")).collect()] == [2]
