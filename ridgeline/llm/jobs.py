@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import encoding, fragments, lengths, packing, toxicity
+from ridgeline.llm import encoding, fragments, lengths, neighbours, packing, phrases, toxicity
 from ridgeline.session import table_path
 
 
@@ -46,3 +46,14 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+
+
+def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lempel-Ziv phrase fingerprints of all documents and of half-replaced copies of them."""
+    return phrases.fingerprint_documents(_documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every row whose id is divisible by 20, searched in the whole table."""
+    vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
+    return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
