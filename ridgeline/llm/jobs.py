@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import encoding, fragments, lengths, neighbours, packing, phrases, toxicity
+from ridgeline.llm import brown, encoding, fragments, lengths, neighbours, packing, phrases, toxicity
 from ridgeline.session import table_path
 
 
@@ -57,3 +57,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest vectors of every row whose id is divisible by 20, searched in the whole table."""
     vectors = spark.read.parquet(table_path(tables_dir, "embeddings"))
     return neighbours.nearest_neighbours(vectors, vectors.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Probability of all documents under a class bigram model; a tenth, by a checksum of their id, is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    scores, model = brown.score_language(_documents(spark, tables_dir).select("doc_id", "text"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
