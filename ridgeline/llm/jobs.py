@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.llm import brown, encoding, fragments, lengths, neighbours, packing, phrases, toxicity
+from ridgeline.llm import near_duplicates as near_duplicates_of
 from ridgeline.session import table_path
 
 
@@ -65,3 +66,8 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
     scores, model = brown.score_language(_documents(spark, tables_dir).select("doc_id", "text"), ~held_out)
     return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                          F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Class of near duplicates of every document, named by its smallest id."""
+    return near_duplicates_of.near_duplicates(_documents(spark, tables_dir)).select("doc_id", "class_id")
