@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import brown, encoding, fragments, lengths, neighbours, packing, phrases, toxicity
+from ridgeline.llm import brown, disclosure, encoding, fragments, lengths, neighbours, packing, phrases, toxicity
 from ridgeline.llm import near_duplicates as near_duplicates_of
 from ridgeline.session import table_path
 
@@ -71,3 +71,10 @@ def score_language(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class of near duplicates of every document, named by its smallest id."""
     return near_duplicates_of.near_duplicates(_documents(spark, tables_dir)).select("doc_id", "class_id")
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and telling terms in all documents: counts, a checksum of the pattern spans, and all spans."""
+    docs = _documents(spark, tables_dir)
+    found = disclosure.describe_spans(docs, disclosure.find_disclosures(docs))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
