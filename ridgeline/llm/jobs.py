@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import brown, disclosure, encoding, fragments, lengths, neighbours, packing, phrases, toxicity
+from ridgeline.llm import brown, disclosure, encoding, fragments, lengths, neighbours, packing, phrases, repeated_lines, toxicity
 from ridgeline.llm import near_duplicates as near_duplicates_of
 from ridgeline.session import table_path
 
@@ -78,3 +78,8 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _documents(spark, tables_dir)
     found = disclosure.describe_spans(docs, disclosure.find_disclosures(docs))
     return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone", F.sha2("base", 256).alias("base_sha256"), "spans")
+
+
+def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the passages that an earlier one has already."""
+    return repeated_lines.remove_repeats(_documents(spark, tables_dir)).select("doc_id", "text", "removed_words")

@@ -80,13 +80,14 @@ def components(links: DataFrame) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Class of near duplicates of every document: ``doc_id``, ``node``, ``class_id``.
+    """Class of near duplicates of every document: ``doc_id``, ``node``, ``component``, ``class_id``.
 
     Documents are linked when their texts are equal or the weighted Jaccard
     similarity of their five-word shingles is at least ``similarity``; a class
     is everything that links connect, named by its smallest ``doc_id``.  Null
     texts are empty.  Texts without words are linked only if they are equal.
-    Every row of ``docs`` gives a row; ``node`` is the key of its text.
+    Every row of ``docs`` gives a row; ``node`` is the key of its text and
+    ``component`` that of the class.
 
     Equal texts are compared once.  In each band bucket all texts are checked
     against one leader.  Texts that are then still apart from the leader's
@@ -123,4 +124,16 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     classes = signed.select("doc_id", "node").join(found, "node", "left").select(
         "doc_id", "node", F.coalesce("component", "node").alias("component"))
     names = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
-    return classes.join(names, "component").select("doc_id", "node", "class_id")
+    return classes.join(names, "component").select("doc_id", "node", "component", "class_id")
+
+
+def keep_one(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """``docs`` with one document of each class of near duplicates: the one with the smallest id, a null id first.
+
+    All columns are kept.  Of rows that repeat an id and text, one stays.
+    """
+    classes = near_duplicates(docs, similarity)
+    kept = (classes.groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("kept"))
+            .select(F.col("kept.doc_id").alias("_id"), F.col("kept.node").alias("_node")))
+    return (docs.withColumn("_node", text_key()).join(kept, "_node").where(F.col("doc_id").eqNullSafe(F.col("_id")))
+            .dropDuplicates(["_node"]).drop("_id", "_node"))
