@@ -6,11 +6,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.hashing import mix, span_hashes, text_buffers, word_spans
+from ridgeline.llm.near_duplicates import text_key
 from ridgeline.llm.shingles import slices
+from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.session import checkpoint_root, ship_package
 
 RUN_WORDS = 50
@@ -43,13 +46,14 @@ def hashed_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Selected hashes of each text: text number, hash of ``GRAM_LINES`` lines, and number of the first word.
+    """Selected hashes of each text: text number, hash of ``GRAM_LINES`` lines, and the number of its first word there.
 
     Of every ``WINDOW`` neighbouring hashes the smallest is selected, so any
     passage of ``GRAM_LINES + WINDOW - 1`` lines that two texts share gives
     both the same fingerprint.
     """
     lines, words, first = hashed_lines(texts)
+    words = words - np.repeat(np.r_[words, 0][first[:-1]], np.diff(first))
     text = np.repeat(np.arange(len(texts)), np.diff(first))
     begin = np.flatnonzero(np.arange(len(lines)) + GRAM_LINES <= first[1:][text])
     if not len(begin):
@@ -64,8 +68,7 @@ def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     full = (at + WINDOW <= len(gram)) & (owner[np.minimum(at + WINDOW - 1, len(gram) - 1)] == owner)
     few = np.bincount(owner, minlength=len(texts))[owner] < WINDOW
     chosen = np.unique(np.r_[(at + view.argmin(axis=1))[full], at[few]])
-    word = words[begin[chosen]]
-    return owner[chosen], gram[chosen], word
+    return owner[chosen], gram[chosen], words[begin[chosen]]
 
 
 def common_run(a: np.ndarray, b: np.ndarray) -> int:
@@ -79,81 +82,107 @@ def common_run(a: np.ndarray, b: np.ndarray) -> int:
     return size
 
 
-def repeated_runs(words: np.ndarray, source: np.ndarray, anchors: list[tuple[int, int]], least: int) -> list[tuple[int, int]]:
-    """Runs of at least ``least`` words around the anchors that both texts share, as word ranges of the first text."""
+def repeated_runs(words: np.ndarray, source: np.ndarray, anchors: np.ndarray, least: int) -> list[list[int]]:
+    """Runs of at least ``least`` words that both texts share around the anchors, as word ranges of the first text.
+
+    An anchor is a pair of word numbers where both texts have the same
+    fingerprint.  Runs are extended both ways from there.
+    """
     runs, covered = [], 0
-    for here, there in sorted(anchors):
+    for here, there in anchors.tolist():
         if here < covered:  # what goes on beyond a run has anchors there
             continue
         end = here + common_run(words[here:], source[there:])
         start = here - common_run(words[:here][::-1], source[:there][::-1])
         if end - start >= least:
-            runs.append((start, end))
+            runs.append([start, end])
             covered = end
     return runs
 
 
-def word_hashes(text: pa.Array) -> np.ndarray:
-    """Hashes of the words of the texts in ``text``, in order."""
-    data, offsets = text_buffers(text)
-    starts, ends, _ = word_spans(data, offsets)
-    return span_hashes(data, starts, ends)
+def shared_anchors(gram: np.ndarray, word: np.ndarray, source_gram: np.ndarray, source_word: np.ndarray) -> np.ndarray:
+    """Pairs of word numbers with equal fingerprints, each with its first place in the source."""
+    known, first = np.unique(source_gram, return_index=True)
+    if not len(known):
+        return np.empty((0, 2), np.int64)
+    place = np.minimum(np.searchsorted(known, gram), len(known) - 1)
+    same = known[place] == gram
+    return np.column_stack([word[same], source_word[first[place[same]]]])
+
+
+class Lines:
+    """Word hashes and fingerprints of several texts, by text."""
+
+    def __init__(self, texts: pa.Array) -> None:
+        data, offsets = text_buffers(texts)
+        starts, ends, self.first = word_spans(data, offsets)
+        self.hashes = span_hashes(data, starts, ends)
+        text, self.gram, self.word = fingerprints(texts)
+        self.marks = np.searchsorted(text, np.arange(len(texts) + 1))
 
+    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        marks = slice(self.marks[i], self.marks[i + 1])
+        return self.hashes[self.first[i]:self.first[i + 1]], self.gram[marks], self.word[marks]
 
-def short_key() -> Column:
-    """64-bit key that equal texts share; null counts as empty.  There are many lines, so their rows are kept small."""
-    return F.xxhash64(F.coalesce("text", F.lit("")))
+
+def order_key() -> Column:
+    """The ``doc_id`` to sort by; rows without one come first."""
+    return F.coalesce("doc_id", F.lit(-(1 << 63)))
 
 
 def find_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
-    """Word ranges that repeat an earlier passage, by text: ``node``, ``runs`` (arrays of start and end), ``first_id``.
+    """Word ranges that repeat an earlier passage: ``_order`` (id), ``_node`` (text key) and ``runs`` (starts and ends).
+
+    Earlier means a smaller ``doc_id``, or further up in the same text.
 
-    ``first_id`` is set for texts that several documents share and names the
-    first.  Earlier means a smaller ``doc_id``, or further up in the same text.
+    A fingerprint's first document is the source for all others that have it.
+    Only fingerprints and ids are shuffled for that, and only documents that
+    share one are read again to extend the matches.
     """
     checkpoint_root(docs.sparkSession)
     ship_package(docs.sparkSession)
-    keyed = docs.select("doc_id", short_key().alias("node"), F.coalesce("text", F.lit("")).alias("text"))
+    keyed = docs.select(order_key().alias("_order"), text_key().alias("_node"), "text")
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch["text"]):
-                part = batch.slice(start, end - start)
-                text, gram, word = fingerprints(part["text"])
-                first = word_spans(*text_buffers(part["text"]))[2]
-                rows = pa.array(text)
-                yield pa.record_batch({"doc_id": part["doc_id"].take(rows), "node": part["node"].take(rows),
-                                       "gram": gram.view(np.int64), "word": (word - first[text]).astype(np.int32)})
-
-    marks = keyed.mapInArrow(select, "doc_id bigint, node bigint, gram bigint, word int")
-    sources = (marks.groupBy("gram").agg(F.min(F.struct("doc_id", "word", "node")).alias("source"), F.count("*").alias("n"))
-               .where("n > 1").select("gram", F.col("source.node").alias("source"), F.col("source.word").alias("there")))
-    shared = (marks.join(sources, "gram").where("node != source or word != there")
-              .groupBy("node", "source").agg(F.collect_set(F.struct("word", "there")).alias("anchors")).checkpoint())
-    met = shared.select("node").union(shared.select("source")).distinct()
-    texts = keyed.join(met, "node").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
+                text, gram, _ = fingerprints(batch["text"].slice(start, end - start))
+                order = np.lexsort((gram, text))
+                text, gram = text[order], gram[order]
+                new = np.r_[True, (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])][:len(gram)]
+                times = np.diff(np.r_[np.flatnonzero(new), len(gram)])
+                rows = pa.array(text[new] + start)
+                yield pa.record_batch({"gram": gram[new].view(np.int64), "_order": batch["_order"].take(rows), "again": times > 1})
+
+    marks = keyed.select("_order", "text").mapInArrow(select, "gram bigint, _order bigint, again boolean")
+    sources = (marks.groupBy("gram").agg(F.min("_order").alias("source"), F.max("_order").alias("last"), F.max("again").alias("again"))
+               .where("source < last or again").select("gram", "source"))
+    pairs = (marks.join(sources, "gram").where("_order != source or again")
+             .select("_order", "source").distinct().checkpoint())
+    met = bounded_broadcast(pairs.select("_order").union(pairs.select("source")).distinct())
+    texts = keyed.join(met, "_order")
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, source = None, np.empty(0, np.uint64)
         for batch in batches:
-            nodes, runs = [], []
-            for i in range(len(batch)):
-                key = batch["source"][i].as_py()
-                if key != last:
-                    last, source = key, word_hashes(batch["source_text"].slice(i, 1))
-                anchors = [(a["word"], a["there"]) for a in batch["anchors"][i].as_py()]
-                for run in repeated_runs(word_hashes(batch["text"].slice(i, 1)), source, anchors, run_words):
-                    nodes.append(batch["node"][i].as_py())
-                    runs.append(list(run))
-            yield pa.record_batch([pa.array(nodes, pa.int64()), pa.array(runs, pa.list_(pa.int64()))], names=["node", "run"])
-
-    runs = (shared.join(texts, "node")
-            .join(texts.select(F.col("node").alias("source"), F.col("text").alias("source_text")), "source")
-            .select("node", "source", "anchors", "text", "source_text").mapInArrow(extend, "node bigint, run array<bigint>")
-            .groupBy("node").agg(F.collect_set("run").alias("runs")))
-    copies = (keyed.groupBy("node").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-              .where("first_id < last_id").select("node", "first_id"))
-    return runs.join(copies, "node", "full")
+            for start, end in slices(batch["source_text"]):
+                part = batch.slice(start, end - start)
+                here, there = Lines(part["text"]), Lines(part["source_text"])
+                runs = []
+                for i, itself in enumerate(pc.equal(part["_order"], part["source"]).to_pylist()):
+                    words, gram, word = here[i]
+                    source, source_gram, source_word = there[i]
+                    anchors = shared_anchors(gram, word, source_gram, source_word)
+                    runs.append(repeated_runs(words, source, anchors[anchors[:, 0] != anchors[:, 1]] if itself else anchors, run_words))
+                found = pa.array([bool(r) for r in runs])
+                yield pa.record_batch([part["_order"], part["_node"], pa.array(runs, pa.list_(pa.list_(pa.int64())))],
+                                      names=["_order", "_node", "runs"]).filter(found)
+
+    # Rows that share an id but not a text: each is compared with itself only.
+    source = texts.select(F.col("_order").alias("source"), F.col("_node").alias("_other"), F.col("text").alias("source_text")).distinct()
+    return (pairs.join(texts.distinct(), "_order").join(source, "source").where("_order != source or _node = _other")
+            .select("_order", "_node", "source", "text", "source_text")
+            .mapInArrow(extend, "_order bigint, _node binary, runs array<array<bigint>>")
+            .groupBy("_order", "_node").agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
 
 def cut_runs(text: str, runs: list[list[int]]) -> str:
@@ -173,31 +202,26 @@ def remove_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
 
     The first occurrence by ``doc_id`` stays.  A document whose whole text has
     occurred before is left with an empty text; shorter texts and passages are
-    never touched.  Null texts stay null, all columns and rows are kept, and
-    rows that repeat an id and text are treated alike.  Documents without an
-    id count as the first.  Adds ``removed_words``.
+    never touched.  Null texts stay null, and all columns and rows are kept.
+    Documents without an id count as the first; documents that share an id
+    are not compared with each other.  Adds ``removed_words``.
     """
-    found = find_repeats(docs, run_words).withColumnsRenamed({"node": "_node", "runs": "_runs", "first_id": "_first"})
     docs = docs.drop("removed_words")
-    keyed = docs.withColumn("_node", short_key()).join(found, "_node", "left").select(
-        *docs.columns, "_runs", F.coalesce(F.col("doc_id") > F.col("_first"), F.lit(False)).alias("_copy"))
+    found = bounded_broadcast(find_repeats(docs, run_words).withColumnRenamed("runs", "_runs").checkpoint())
+    keyed = (docs.withColumns({"_order": order_key(), "_node": text_key()}).join(found, ["_order", "_node"], "left")
+             .select(*docs.columns, "_runs"))
     place = docs.columns.index("text")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, removed = [], np.zeros(len(batch), dtype=np.int64)
-            for i, (text, runs, copy) in enumerate(zip(batch["text"], batch["_runs"], batch["_copy"], strict=True)):
-                text, runs = text.as_py(), runs.as_py() or []
-                if text and (runs or copy.as_py()):
-                    size = len(text.encode().split())
-                    if copy.as_py() and size >= run_words:
-                        runs = [[0, size]]
-                    text = cut_runs(text, runs) if runs else text
-                    removed[i] = size - len(text.encode().split())
-                texts.append(text)
-            columns = batch.columns[:-2]
+            texts, removed = batch["text"].to_pylist(), np.zeros(len(batch), dtype=np.int64)
+            for i in np.flatnonzero(np.asarray(batch["_runs"].is_valid())).tolist():
+                size = len(texts[i].encode().split())
+                texts[i] = cut_runs(texts[i], batch["_runs"][i].as_py())
+                removed[i] = size - len(texts[i].encode().split())
+            columns = batch.columns[:-1]
             columns[place] = pa.array(texts, pa.string())
-            yield pa.record_batch([*columns, pa.array(removed)], names=[*batch.schema.names[:-2], "removed_words"])
+            yield pa.record_batch([*columns, pa.array(removed)], names=[*batch.schema.names[:-1], "removed_words"])
 
     fields = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema.fields)
     return keyed.mapInArrow(cut, f"{fields}removed_words bigint")
