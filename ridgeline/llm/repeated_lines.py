@@ -178,11 +178,11 @@ def find_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
                                       names=["_order", "_node", "runs"]).filter(found)
 
     # Rows that share an id but not a text: each is compared with itself only.
-    source = texts.select(F.col("_order").alias("source"), F.col("_node").alias("_other"), F.col("text").alias("source_text")).distinct()
-    return (pairs.join(texts.distinct(), "_order").join(source, "source").where("_order != source or _node = _other")
+    source = texts.select(F.col("_order").alias("source"), F.col("_node").alias("_other"), F.col("text").alias("source_text"))
+    return (pairs.join(texts, "_order").join(source, "source").where("_order != source or _node = _other")
             .select("_order", "_node", "source", "text", "source_text")
             .mapInArrow(extend, "_order bigint, _node binary, runs array<array<bigint>>")
-            .groupBy("_order", "_node").agg(F.flatten(F.collect_list("runs")).alias("runs")))
+            .groupBy("_order", "_node").agg(F.flatten(F.collect_set("runs")).alias("runs")))
 
 
 def cut_runs(text: str, runs: list[list[int]]) -> str:
