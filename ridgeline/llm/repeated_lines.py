@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,17 @@ WINDOW = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def hashed_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hash and first word of every line, and the number of the first line of each text (plus the total).
+@dataclass(frozen=True)
+class Words:
+    """Hash of every word of several texts, whether a line begins there, and the first word of each text (plus the total)."""
+
+    hashes: np.ndarray
+    opens: np.ndarray
+    first: np.ndarray
+
+
+def wrapped_words(texts: pa.Array) -> Words:
+    """Words of the texts, wrapped into lines.
 
     Passages are often quoted inside a longer line, so long lines are wrapped:
     a line ends at a line break, after a word that ends a sentence, and after
@@ -33,42 +43,39 @@ def hashed_lines(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     data, offsets = text_buffers(texts)
     starts, ends, first = word_spans(data, offsets)
     words = span_hashes(data, starts, ends)
-    if not len(words):
-        return words, starts, np.zeros(len(texts) + 1, np.int64)
     breaks = np.searchsorted(np.flatnonzero(data == 10), starts)
     closing = np.isin(data[ends - 1], np.frombuffer(b".!?", np.uint8)) | (words % np.uint64(10) == 0)
     closing[:-1] |= words[1:] == words[:-1]
-    opens = np.r_[True, closing[:-1] | (breaks[1:] != breaks[:-1])]
+    opens = np.r_[True, closing[:-1] | (breaks[1:] != breaks[:-1])][:len(words)]
     opens[first[:-1][first[:-1] < len(words)]] = True
-    line = np.flatnonzero(opens)
-    place = np.arange(len(words)) - np.repeat(line, np.diff(np.r_[line, len(words)]))
-    return np.add.reduceat(mix(words + place.astype(np.uint64) * _STEP), line), line, np.searchsorted(line, first)
+    return Words(words, opens, first)
 
 
-def fingerprints(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Selected hashes of each text: text number, hash of ``GRAM_LINES`` lines, and the number of its first word there.
 
     Of every ``WINDOW`` neighbouring hashes the smallest is selected, so any
     passage of ``GRAM_LINES + WINDOW - 1`` lines that two texts share gives
     both the same fingerprint.
     """
-    lines, words, first = hashed_lines(texts)
-    words = words - np.repeat(np.r_[words, 0][first[:-1]], np.diff(first))
-    text = np.repeat(np.arange(len(texts)), np.diff(first))
+    line = np.flatnonzero(words.opens)
+    if not len(line):
+        return line, np.empty(0, np.uint64), line
+    place = np.arange(len(words.hashes)) - np.repeat(line, np.diff(np.r_[line, len(words.hashes)]))
+    lines = np.add.reduceat(mix(words.hashes + place.astype(np.uint64) * _STEP), line)
+    first = np.searchsorted(line, words.first)
+    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
     begin = np.flatnonzero(np.arange(len(lines)) + GRAM_LINES <= first[1:][text])
-    if not len(begin):
-        return begin, np.empty(0, np.uint64), begin
     gram = np.zeros(len(begin), dtype=np.uint64)
     for i in range(GRAM_LINES):
         gram = mix(gram * _STEP + lines[begin + i])
-    owner = text[begin]
+    owner, at = text[begin], np.arange(len(begin))
     padded = np.r_[gram, np.full(WINDOW - 1, np.iinfo(np.uint64).max, np.uint64)]
-    view = np.lib.stride_tricks.sliding_window_view(padded, WINDOW)
-    at = np.arange(len(gram))
-    full = (at + WINDOW <= len(gram)) & (owner[np.minimum(at + WINDOW - 1, len(gram) - 1)] == owner)
-    few = np.bincount(owner, minlength=len(texts))[owner] < WINDOW
-    chosen = np.unique(np.r_[(at + view.argmin(axis=1))[full], at[few]])
-    return owner[chosen], gram[chosen], words[begin[chosen]]
+    smallest = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).argmin(axis=1)[:len(gram)]
+    full = np.r_[owner, np.full(WINDOW - 1, -1)][at + WINDOW - 1] == owner
+    few = np.bincount(owner, minlength=len(first))[owner] < WINDOW
+    chosen = np.unique(np.r_[(at + smallest)[full], at[few]])
+    return owner[chosen], gram[chosen], line[begin[chosen]] - words.first[owner[chosen]]
 
 
 def common_run(a: np.ndarray, b: np.ndarray) -> int:
@@ -114,10 +121,9 @@ class Lines:
     """Word hashes and fingerprints of several texts, by text."""
 
     def __init__(self, texts: pa.Array) -> None:
-        data, offsets = text_buffers(texts)
-        starts, ends, self.first = word_spans(data, offsets)
-        self.hashes = span_hashes(data, starts, ends)
-        text, self.gram, self.word = fingerprints(texts)
+        words = wrapped_words(texts)
+        self.hashes, self.first = words.hashes, words.first
+        text, self.gram, self.word = fingerprints(words)
         self.marks = np.searchsorted(text, np.arange(len(texts) + 1))
 
     def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -146,7 +152,7 @@ def find_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch["text"]):
-                text, gram, _ = fingerprints(batch["text"].slice(start, end - start))
+                text, gram, _ = fingerprints(wrapped_words(batch["text"].slice(start, end - start)))
                 order = np.lexsort((gram, text))
                 text, gram = text[order], gram[order]
                 new = np.r_[True, (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])][:len(gram)]
