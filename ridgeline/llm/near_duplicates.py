@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm.hashing import mix
 from ridgeline.llm.shingles import SIGNATURE_SIZE, bag_signatures, slices, weighted_overlap, weighted_shingles
+from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.session import checkpoint_root, ship_package
 
 SIMILARITY = 0.8
@@ -89,38 +90,44 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Every row of ``docs`` gives a row; ``node`` is the key of its text and
     ``component`` that of the class.
 
-    Equal texts are compared once.  In each band bucket all texts are checked
-    against one leader.  Texts that are then still apart from the leader's
-    class are checked against the others of the bucket.  So large groups of
-    copies cost in proportion to their size, and no link that could join two
-    classes is left out.
+    Equal texts are compared once.  In each band bucket, all texts outside a
+    pivot's class are checked against the pivot, with a new pivot each round.
+    That joins large groups of copies at a cost in proportion to their size.
+    Texts of a bucket that are in different classes after that are compared
+    with each other, so no link that could join two classes is left out.
     """
     checkpoint_root(docs.sparkSession)
     ship_package(docs.sparkSession)
     signed = text_bands(docs).checkpoint()
     nodes = signed.groupBy("node").agg(F.first("bands").alias("bands"))
     buckets = nodes.select("node", F.explode("bands").alias("band"))
-    leaders = buckets.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    members = buckets.join(leaders, "band").where("node != leader").checkpoint()
-    met = members.select("node").union(members.select("leader")).distinct()
+    shared = buckets.groupBy("band").count().where("count > 1").select("band")
+    members = buckets.join(shared, "band").checkpoint()
+    size = members.count()
     texts = (docs.select(text_key().alias("node"), F.coalesce("text", F.lit("")).alias("text"))
-             .join(met, "node").groupBy("node").agg(F.first("text").alias("text")).checkpoint())
-    links = similar_pairs(members.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct(),
-                          texts, similarity).checkpoint()
-    found = components(links)
-
-    def placed(rows: DataFrame, node: str, name: str) -> DataFrame:
-        own = found.select(F.col("node").alias(node), F.col("component").alias("_c"))
-        return rows.join(own, node, "left").withColumn(name, F.coalesce("_c", node)).drop("_c")
-
-    crowded = members.where("n > 2")
-    crowded = placed(placed(crowded, "node", "own"), "leader", "main").select("band", "node", "own", "main").checkpoint()
-    apart = crowded.where("own != main").select("band", F.col("node").alias("a"), F.col("own").alias("own_a"))
-    rest = crowded.select("band", F.col("node").alias("b"), F.col("own").alias("own_b"), "main")
-    # Two texts that are both apart meet twice; one order is enough.
-    new = ((F.col("own_a") != F.col("own_b")) & ((F.col("own_b") == F.col("main")) | (F.col("a") < F.col("b"))))
-    more = apart.join(rest, "band").where(new).select("a", "b").distinct()
-    found = components(links.union(similar_pairs(more, texts, similarity)))
+             .join(bounded_broadcast(members.select("node").distinct()), "node")
+             .groupBy("node").agg(F.first("text").alias("text")).checkpoint())
+    links = texts.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    before, turn = float("inf"), 0
+    while True:
+        found = components(links)
+        placed = members.join(found, "node").checkpoint()
+        cells = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
+        apart = (cells.groupBy("band").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
+                 .agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0])
+        if apart <= size or float(apart) > 0.7 * before:  # few pairs left, or pivots no longer join many
+            break
+        # First one pivot for a whole group, which is cheap; then another in each band, which joins loose groups.
+        draw = F.xxhash64("node", "band", F.lit(turn)) if turn else F.xxhash64("node")
+        pivots = placed.groupBy("band").agg(F.min(F.struct(draw.alias("draw"), "node", "component")).alias("pivot"))
+        pairs = (placed.join(pivots, "band").where("component != pivot.component")
+                 .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct())
+        links = links.union(similar_pairs(pairs, texts, similarity)).checkpoint()
+        before, turn = float(apart), turn + 1
+    others = placed.select("band", F.col("node").alias("b"), F.col("component").alias("other"))
+    rest = (placed.withColumnRenamed("node", "a").join(others, "band").where("component != other and a < b")
+            .select("a", "b").distinct())
+    found = components(links.union(similar_pairs(rest, texts, similarity)))
     classes = signed.select("doc_id", "node").join(found, "node", "left").select(
         "doc_id", "node", F.coalesce("component", "node").alias("component"))
     names = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
