@@ -39,5 +39,5 @@ def parse_site(text: Column) -> Column:
 
 
 def lane_from_code(code: Column) -> Column:
-    """Lane number from the ASCII code of its digit (49 is lane 1)."""
-    return (code - F.lit(48)).cast("short")
+    """Lane number from the ASCII code of its digit (49 is lane 1); NULL for a code too small for one."""
+    return (code.cast("int") - F.lit(48)).try_cast("short")

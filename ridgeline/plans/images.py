@@ -24,10 +24,6 @@ MLP_SIGMOID = nn.NetConfig(layers=(784, 200, 100, 60, 30, 10), activation="sigmo
                            optimizer="adam", lr=0.005, decay_every=100, decay_rate=0.99,
                            keep=0.75, steps=10_000)
 
-# Finished training runs of this process, by (tables folder, network, warm start).
-_RUNS: dict = {}
-
-
 def _images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.read_images(spark, table_path(tables_dir, "images"))
 
@@ -98,7 +94,9 @@ def predict_classes(spark: SparkSession, tables_dir: str, W=None, b=None) -> Dat
     Without weights, the nearest-centroid weights of the training split are used.
     """
     images = _images(spark, tables_dir)
-    if W is None or b is None:
+    if (W is None) != (b is None):
+        raise ValueError("give both W and b, or neither")
+    if W is None:
         W, b = centroid_weights(src.split_rows(images, "train"))
     cfg = nn.NetConfig(layers=(784, 10), activation="none")
     params = [np.asarray(W, dtype=np.float64), np.asarray(b, dtype=np.float64)]
@@ -106,17 +104,14 @@ def predict_classes(spark: SparkSession, tables_dir: str, W=None, b=None) -> Dat
 
 
 def _train(spark: SparkSession, tables_dir: str, cfg: nn.NetConfig, warm: nn.NetConfig | None = None):
-    key = (tables_dir, cfg, warm)
-    if key not in _RUNS:
-        images = _images(spark, tables_dir)
-        train, test = src.split_rows(images, "train"), src.split_rows(images, "test")
-        init = _train(spark, tables_dir, warm).params if warm is not None else None
-        run = nn.fit_network(train, test, cfg, init=init)
-        out = work_path(spark, "network")
-        nn.weights_table(spark, run.params).write.parquet(f"{out}/weights")
-        nn.history_table(spark, run.history).write.parquet(f"{out}/history")
-        _RUNS[key] = run
-    return _RUNS[key]
+    images = _images(spark, tables_dir)
+    train, test = src.split_rows(images, "train"), src.split_rows(images, "test")
+    init = _train(spark, tables_dir, warm).params if warm is not None else None
+    run = nn.fit_network(train, test, cfg, init=init)
+    out = work_path(spark, "network")
+    nn.weights_table(spark, run.params).write.parquet(f"{out}/weights")
+    nn.history_table(spark, run.history).write.parquet(f"{out}/history")
+    return run
 
 
 def _test_predictions(spark: SparkSession, tables_dir: str, run) -> DataFrame:

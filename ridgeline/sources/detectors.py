@@ -41,7 +41,7 @@ def read_detector_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     return (
         spark.read.schema(DETECTOR_SCHEMA)
-        .option("header", "true").option("sep", ";")
+        .option("header", "true").option("sep", ";").option("quote", "")
         .option("ignoreLeadingWhiteSpace", "true").option("ignoreTrailingWhiteSpace", "true")
         .option("timestampNTZFormat", DETECTOR_TIMESTAMP_FORMAT)
         .option("enforceSchema", "true")

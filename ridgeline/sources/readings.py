@@ -33,7 +33,7 @@ def read_flow_csv(spark: SparkSession, path: str) -> DataFrame:
     """
     return (
         spark.read.schema(READINGS_SCHEMA)
-        .option("sep", ";").option("header", "false")
+        .option("sep", ";").option("header", "false").option("quote", "")
         .option("ignoreLeadingWhiteSpace", "true").option("ignoreTrailingWhiteSpace", "true")
         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSS")
         .option("mode", "PERMISSIVE")

@@ -37,3 +37,10 @@ def test_epoch_seconds_ignore_session_zone(spark):
         assert row.d == 60 and row.h == 2
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_lane_code_too_small_gives_null(spark):
+    from ridgeline.functions.sites import lane_from_code
+
+    codes = spark.createDataFrame([(49,), (-32768,)], "code short")
+    assert [r[0] for r in codes.select(lane_from_code(codes["code"])).collect()] == [1, None]
