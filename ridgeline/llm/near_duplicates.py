@@ -9,10 +9,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.llm.blocks import links_between
 from ridgeline.llm.hashing import mix
 from ridgeline.llm.shingles import SIGNATURE_SIZE, bag_signatures, slices, weighted_overlap, weighted_shingles
+from ridgeline.llm.storage import stored
 from ridgeline.operators.joins import bounded_broadcast
-from ridgeline.session import checkpoint_root, ship_package
+from ridgeline.session import ship_package
 
 SIMILARITY = 0.8
 BAND_ROWS = 4
@@ -67,14 +69,14 @@ def components(links: DataFrame) -> DataFrame:
     Every round, a node takes the smallest component among its neighbours' and
     then that component's own; this halves distances, so few rounds are needed.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
-    now = both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("component")).checkpoint()
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
+    now = stored(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("node"), F.min("b")).alias("component")))
     while True:
         near = (both.join(now, both["b"] == now["node"]).groupBy("a").agg(F.min("component").alias("near")))
         step = (now.join(near, now["node"] == near["a"])
                 .select("node", F.col("component").alias("old"), F.least("component", "near").alias("next")))
         jump = now.select(F.col("node").alias("next"), F.col("component").alias("further"))
-        moved = step.join(jump, "next").select("node", "old", F.least("next", "further").alias("component")).checkpoint()
+        moved = stored(step.join(jump, "next").select("node", "old", F.least("next", "further").alias("component")))
         now = moved.select("node", "component")
         if moved.where("old != component").isEmpty():
             return now
@@ -94,24 +96,24 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     pivot's class are checked against the pivot, with a new pivot each round.
     That joins large groups of copies at a cost in proportion to their size.
     Texts of a bucket that are in different classes after that are compared
-    with each other, so no link that could join two classes is left out.
+    with each other in blocks, so no link that could join two classes is left
+    out.
     """
-    checkpoint_root(docs.sparkSession)
     ship_package(docs.sparkSession)
-    signed = text_bands(docs).checkpoint()
+    signed = stored(text_bands(docs))
     nodes = signed.groupBy("node").agg(F.first("bands").alias("bands"))
     buckets = nodes.select("node", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").count().where("count > 1").select("band")
-    members = buckets.join(shared, "band").checkpoint()
+    members = stored(buckets.join(shared, "band"))
     size = members.count()
-    texts = (docs.select(text_key().alias("node"), F.coalesce("text", F.lit("")).alias("text"))
-             .join(bounded_broadcast(members.select("node").distinct()), "node")
-             .groupBy("node").agg(F.first("text").alias("text")).checkpoint())
+    texts = stored(docs.select(text_key().alias("node"), F.coalesce("text", F.lit("")).alias("text"))
+                   .join(bounded_broadcast(members.select("node").distinct()), "node")
+                   .groupBy("node").agg(F.first("text").alias("text")))
     links = texts.select(F.col("node").alias("a"), F.col("node").alias("b"))
     before, turn = float("inf"), 0
     while True:
         found = components(links)
-        placed = members.join(found, "node").checkpoint()
+        placed = stored(members.join(found, "node"))
         cells = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
         apart = (cells.groupBy("band").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
                  .agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0])
@@ -122,12 +124,9 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         pivots = placed.groupBy("band").agg(F.min(F.struct(draw.alias("draw"), "node", "component")).alias("pivot"))
         pairs = (placed.join(pivots, "band").where("component != pivot.component")
                  .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct())
-        links = links.union(similar_pairs(pairs, texts, similarity)).checkpoint()
+        links = stored(links.union(similar_pairs(pairs, texts, similarity)))
         before, turn = float(apart), turn + 1
-    others = placed.select("band", F.col("node").alias("b"), F.col("component").alias("other"))
-    rest = (placed.withColumnRenamed("node", "a").join(others, "band").where("component != other and a < b")
-            .select("a", "b").distinct())
-    found = components(links.union(similar_pairs(rest, texts, similarity)))
+    found = components(links.union(links_between(placed, texts, similarity)))
     classes = signed.select("doc_id", "node").join(found, "node", "left").select(
         "doc_id", "node", F.coalesce("component", "node").alias("component"))
     names = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))

@@ -16,16 +16,20 @@ _KEY_BITS = 44
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about ``SLICE_BYTES`` together (one text at least)."""
-    _, offsets = text_buffers(texts)
-    start = 0
-    while start < len(texts):
+def ranges(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of items of about ``SLICE_BYTES`` together (one item at least), from the bytes between them."""
+    start, items = 0, len(offsets) - 1
+    while start < items:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1)
-        yield start, min(end, len(texts))
+        yield start, min(end, items)
         start = end
 
 
+def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about ``SLICE_BYTES`` together (one text at least)."""
+    return ranges(text_buffers(texts)[1])
+
+
 def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text and how often they occur.
 
@@ -47,6 +51,18 @@ def weighted_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(keys, return_counts=True)
 
 
+def shingles_by_text(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every occurrence of a shingle as an element of its own, and its text.
+
+    The n-th occurrences of a shingle in two texts are equal elements, so the
+    weighted overlap of two texts is the number of elements they share.
+    """
+    each = np.repeat(np.arange(len(keys)), weights)
+    turn = np.arange(len(each)) - np.repeat(np.cumsum(weights) - weights, weights)
+    shingle = keys[each] & np.uint64((1 << _KEY_BITS) - 1)
+    return mix(shingle + turn.astype(np.uint64) * _STEP), (keys[each] >> np.uint64(_KEY_BITS)).astype(np.int64)
+
+
 def bag_signatures(keys: np.ndarray, weights: np.ndarray, texts: int, size: int = SIGNATURE_SIZE) -> np.ndarray:
     """BagMinHash signatures: two texts agree in a place with the probability of their weighted Jaccard similarity.
 
