@@ -193,19 +193,19 @@ QUEUE_MARKER_SIZE = 0.0005
 QUEUE_MARKER_WEIGHT = 5
 
 
-def queue_map_frames(located: DataFrame, start: str, end: str, trail: int = 3) -> DataFrame:
+def queue_map_frames(located: DataFrame, start: str | None = None, end: str | None = None, trail: int = 3) -> DataFrame:
     """Per-minute animation frames of located queue ends, aged 0 to ``trail``.
 
     Frames are ``start + trail`` minutes, then every minute up to ``end``.
+    Without ``start`` or ``end`` that side is open and frames are whole
+    minutes.  Markers older than the last styled age keep its style.
     Each located row is copied once per age (a bounded interval join written
     as an ``explode``), so no frame-by-row product is ever formed.
     """
     from ridgeline.functions.geo import triangle_ring
 
     styles = F.array(*[F.struct(F.lit(a).alias("age"), F.lit(c).alias("color"), F.lit(o).alias("opacity"))
-                       for a, c, o in AGE_STYLES[: trail + 1]])
-    start_ts = F.lit(start).cast("timestamp_ntz")
-    end_ts = F.lit(end).cast("timestamp_ntz")
+                       for a in range(trail + 1) for _, c, o in [AGE_STYLES[min(a, len(AGE_STYLES) - 1)]]])
     aged = located.select("*", F.explode(styles).alias("_style"))
     framed = aged.select(
         (F.col("ts") + F.make_dt_interval(mins=F.col("_style.age"))).alias("frame_ts"),
@@ -216,12 +216,13 @@ def queue_map_frames(located: DataFrame, start: str, end: str, trail: int = 3) -
         F.lit(QUEUE_MARKER_WEIGHT).alias("weight"),
         triangle_ring(F.col("x"), F.col("y"), QUEUE_MARKER_SIZE).alias("ring"),
     )
-    offset_us = F.timestamp_diff("MICROSECOND", start_ts, F.col("frame_ts"))
-    return framed.where(
-        (F.col("frame_ts") >= start_ts + F.make_dt_interval(mins=F.lit(trail)))
-        & (F.col("frame_ts") <= end_ts)
-        & (F.pmod(offset_us, F.lit(60_000_000)) == 0)
-    )
+    first = F.lit(start or "1970-01-01 00:00:00").cast("timestamp_ntz")
+    framed = framed.where(F.pmod(F.timestamp_diff("MICROSECOND", first, F.col("frame_ts")), F.lit(60_000_000)) == 0)
+    if start is not None:
+        framed = framed.where(F.col("frame_ts") >= first + F.make_dt_interval(mins=F.lit(trail)))
+    if end is not None:
+        framed = framed.where(F.col("frame_ts") <= F.lit(end).cast("timestamp_ntz"))
+    return framed
 
 
 def queue_snapshot(located: DataFrame, at: str) -> DataFrame:

@@ -1,4 +1,4 @@
--- Animation frames over 2012-01-02 00:00 to 2026-12-31 23:59 with markers aged 0 to 3 minutes.
+-- Animation frames of all located queue ends with markers aged 0 to 3 minutes.
 WITH located AS (
 WITH q AS (
 WITH changes AS (
@@ -50,5 +50,4 @@ FROM q JOIN d ON q.road = d.road AND q.km_ref = d.km_ref AND q.lane = d.lane_id
   FROM located l, styles s
 )
 SELECT * FROM framed
-WHERE frame_ts >= TIMESTAMP '2012-01-02 00:03:00' AND frame_ts <= TIMESTAMP '2026-12-31 23:59:00'
-  AND (epoch_us(frame_ts) - epoch_us(TIMESTAMP '2012-01-02 00:00:00')) % 60000000 = 0
+WHERE epoch_us(frame_ts) % 60000000 = 0

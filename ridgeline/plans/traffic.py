@@ -59,8 +59,8 @@ def unlocated_queue_ends(spark: SparkSession, tables_dir: str, road: str = "E4N"
 
 
 def queue_map_frames(spark: SparkSession, tables_dir: str,
-                     start: str = "2012-01-02 00:00:00", end: str = "2026-12-31 23:59:00") -> DataFrame:
-    """Animation frames over the whole calendar of the readings by default."""
+                     start: str | None = None, end: str | None = None) -> DataFrame:
+    """Animation frames of all located queue ends, or of those between ``start`` and ``end``."""
     return traffic.queue_map_frames(locate_queues(spark, tables_dir), start, end)
 
 
@@ -117,7 +117,7 @@ def validate_markers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def map_geojson_export(spark: SparkSession, tables_dir: str,
-                       start: str = "2012-01-02 00:00:00", end: str = "2026-12-31 23:59:00") -> DataFrame:
+                       start: str | None = None, end: str | None = None) -> DataFrame:
     """GeoJSON collections: one of detector markers, one per animation frame."""
     return markers.geojson_collections(
         detector_markers(spark, tables_dir), queue_map_frames(spark, tables_dir, start, end))

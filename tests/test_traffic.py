@@ -81,6 +81,11 @@ def test_queue_frames(spark):
     frames = traffic.queue_map_frames(located, "2016-06-06 05:00:00", "2016-06-06 06:00:00").orderBy("frame_ts").collect()
     assert [(r.frame_ts.minute, r.age, r.color) for r in frames] == [(3, 2, "#b0c4de"), (4, 3, "#e0ffff")]
     assert frames[0].ring == [[18.0, 59.0], [18.0005, 59.0005], [17.9995, 59.0005], [18.0, 59.0]]
+    every = traffic.queue_map_frames(located, trail=5).orderBy("frame_ts").collect()
+    assert [(r.frame_ts.minute, r.age) for r in every] == [(1 + age, age) for age in range(6)]
+    assert every[5].color == "#e0ffff"
+    later = located.withColumn("ts", F.col("ts") + F.expr("INTERVAL 11 YEARS"))
+    assert traffic.queue_map_frames(later).count() == 4
 
 
 def test_speed_histogram(spark):
