@@ -28,7 +28,8 @@ _SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
 @functools.lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first powers of the hash base and of its inverse, from 0 to ``size``."""
     inverse = pow(_BASE, -1, 1 << 64)
     return tuple(np.cumprod(np.r_[np.uint64(1), np.full(size, b & _MASK, dtype=np.uint64)], dtype=np.uint64)
                  for b in (_BASE, inverse))
@@ -46,7 +47,7 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, ignore_c
         low = starts[i]
         j = max(i + 1, int(np.searchsorted(ends, low + BLOCK_BYTES, side="right")))
         size = int(ends[j - 1] - low)
-        power, inverse = _powers(max(BLOCK_BYTES, 1 << size.bit_length()))
+        power, inverse = powers(max(BLOCK_BYTES, 1 << size.bit_length()))
         total = np.zeros(size + 1, dtype=np.uint64)
         np.cumsum(table[data[low:low + size]] * power[:size], out=total[1:])
         first, last = starts[i:j] - low, ends[i:j] - low

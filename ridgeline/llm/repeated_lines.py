@@ -1,4 +1,4 @@
-"""Removal of passages that repeat across documents, found by winnowing over line hashes."""
+"""Removal of passages that repeat across documents, found by winnowing over hashes of word runs."""
 
 from __future__ import annotations
 
@@ -7,128 +7,92 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.llm.hashing import mix, span_hashes, text_buffers, word_spans
+from ridgeline.llm.hashing import mix, powers, span_hashes, text_buffers, word_spans
 from ridgeline.llm.near_duplicates import text_key
 from ridgeline.llm.shingles import slices
+from ridgeline.llm.storage import stored
 from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.session import checkpoint_root, ship_package
 
 RUN_WORDS = 50
-GRAM_LINES = 3
-WINDOW = 3
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
-class Words:
-    """Hash of every word of several texts, whether a line begins there, and the first word of each text (plus the total)."""
+class Stretches:
+    """Neighbouring passages of several texts that have the same fingerprint, one element each.
+
+    ``text`` is the text's number, ``start`` the first word of the first
+    passage there, ``size`` the number of passages (each begins one word
+    later), ``gram`` the fingerprint and ``whole`` a hash of all their words.
+    ``passages`` has the hashes of the single passages, one after the other,
+    and ``again`` tells which of them stand further up in the same text.
+    """
+
+    text: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+    gram: np.ndarray
+    whole: np.ndarray
+    passages: np.ndarray
+    again: np.ndarray
+
 
-    hashes: np.ndarray
-    opens: np.ndarray
-    first: np.ndarray
+def smallest(values: np.ndarray, width: int) -> np.ndarray:
+    """Place of the smallest of every ``width`` neighbouring values, the first of equal ones."""
+    place, reach = np.arange(len(values)), 1
+    while reach < width:
+        step = min(reach, width - reach)
+        left, right = values[:-step], values[step:]
+        place = np.where(left <= right, place[:-step], place[step:])
+        values, reach = np.minimum(left, right), reach + step
+    return place
 
 
-def wrapped_words(texts: pa.Array) -> Words:
-    """Words of the texts, wrapped into lines.
+def stretches(texts: pa.Array, run_words: int = RUN_WORDS) -> Stretches:
+    """All passages of ``run_words`` words, grouped by their fingerprints.
 
-    Passages are often quoted inside a longer line, so long lines are wrapped:
-    a line ends at a line break, after a word that ends a sentence, and after
-    words picked by their hash (one in ten) or repeated at once.  Where a line
-    ends depends on the words there only, so equal passages are wrapped alike.
+    The fingerprint of a passage is the smallest hash of the runs of half its
+    length inside it.  It depends on the passage's words only, so equal
+    passages have equal fingerprints, whatever stands around them.
     """
     data, offsets = text_buffers(texts)
     starts, ends, first = word_spans(data, offsets)
     words = span_hashes(data, starts, ends)
-    breaks = np.searchsorted(np.flatnonzero(data == 10), starts)
-    closing = np.isin(data[ends - 1], np.frombuffer(b".!?", np.uint8)) | (words % np.uint64(10) == 0)
-    closing[:-1] |= words[1:] == words[:-1]
-    opens = np.r_[True, closing[:-1] | (breaks[1:] != breaks[:-1])][:len(words)]
-    opens[first[:-1][first[:-1] < len(words)]] = True
-    return Words(words, opens, first)
-
-
-def fingerprints(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Selected hashes of each text: text number, hash of ``GRAM_LINES`` lines, and the number of its first word there.
-
-    Of every ``WINDOW`` neighbouring hashes the smallest is selected, so any
-    passage of ``GRAM_LINES + WINDOW - 1`` lines that two texts share gives
-    both the same fingerprint.
-    """
-    line = np.flatnonzero(words.opens)
-    if not len(line):
-        return line, np.empty(0, np.uint64), line
-    place = np.arange(len(words.hashes)) - np.repeat(line, np.diff(np.r_[line, len(words.hashes)]))
-    lines = np.add.reduceat(mix(words.hashes + place.astype(np.uint64) * _STEP), line)
-    first = np.searchsorted(line, words.first)
-    text = np.repeat(np.arange(len(first) - 1), np.diff(first))
-    begin = np.flatnonzero(np.arange(len(lines)) + GRAM_LINES <= first[1:][text])
-    gram = np.zeros(len(begin), dtype=np.uint64)
-    for i in range(GRAM_LINES):
-        gram = mix(gram * _STEP + lines[begin + i])
-    owner, at = text[begin], np.arange(len(begin))
-    padded = np.r_[gram, np.full(WINDOW - 1, np.iinfo(np.uint64).max, np.uint64)]
-    smallest = np.lib.stride_tricks.sliding_window_view(padded, WINDOW).argmin(axis=1)[:len(gram)]
-    full = np.r_[owner, np.full(WINDOW - 1, -1)][at + WINDOW - 1] == owner
-    few = np.bincount(owner, minlength=len(first))[owner] < WINDOW
-    chosen = np.unique(np.r_[(at + smallest)[full], at[few]])
-    return owner[chosen], gram[chosen], line[begin[chosen]] - words.first[owner[chosen]]
-
-
-def common_run(a: np.ndarray, b: np.ndarray) -> int:
-    """Number of equal elements at the start of both arrays."""
-    size, done, step = min(len(a), len(b)), 0, 64
-    while done < size:
-        differs = a[done:min(done + step, size)] != b[done:min(done + step, size)]
-        if differs.any():
-            return done + int(differs.argmax())
-        done, step = done + step, 2 * step
-    return size
-
-
-def repeated_runs(words: np.ndarray, source: np.ndarray, anchors: np.ndarray, least: int) -> list[list[int]]:
-    """Runs of at least ``least`` words that both texts share around the anchors, as word ranges of the first text.
-
-    An anchor is a pair of word numbers where both texts have the same
-    fingerprint.  Runs are extended both ways from there.
-    """
-    runs, covered = [], 0
-    for here, there in anchors.tolist():
-        if here < covered:  # what goes on beyond a run has anchors there
-            continue
-        end = here + common_run(words[here:], source[there:])
-        start = here - common_run(words[:here][::-1], source[:there][::-1])
-        if end - start >= least:
-            runs.append([start, end])
-            covered = end
-    return runs
-
-
-def shared_anchors(gram: np.ndarray, word: np.ndarray, source_gram: np.ndarray, source_word: np.ndarray) -> np.ndarray:
-    """Pairs of word numbers with equal fingerprints, each with its first place in the source."""
-    known, first = np.unique(source_gram, return_index=True)
-    if not len(known):
-        return np.empty((0, 2), np.int64)
-    place = np.minimum(np.searchsorted(known, gram), len(known) - 1)
-    same = known[place] == gram
-    return np.column_stack([word[same], source_word[first[place[same]]]])
-
-
-class Lines:
-    """Word hashes and fingerprints of several texts, by text."""
-
-    def __init__(self, texts: pa.Array) -> None:
-        words = wrapped_words(texts)
-        self.hashes, self.first = words.hashes, words.first
-        text, self.gram, self.word = fingerprints(words)
-        self.marks = np.searchsorted(text, np.arange(len(texts) + 1))
-
-    def __getitem__(self, i: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        marks = slice(self.marks[i], self.marks[i + 1])
-        return self.hashes[self.first[i]:self.first[i + 1]], self.gram[marks], self.word[marks]
+    text = np.repeat(np.arange(len(texts)), np.diff(first))
+    begin = np.flatnonzero(np.arange(len(words)) + run_words <= first[1:][text])
+    if not len(begin):
+        none = np.empty(0, np.int64)
+        return Stretches(none, none, none, none, none, none, none.astype(bool))
+    power, inverse = powers(1 << len(words).bit_length())
+    total = np.r_[np.uint64(0), np.cumsum(words * power[:len(words)], dtype=np.uint64)]
+
+    def hashes(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return mix((total[high] - total[low]) * inverse[low] + (high - low).astype(np.uint64))
+
+    half = max(1, run_words // 2)
+    at = np.arange(len(words) - half + 1)
+    grams = hashes(at, at + half)
+    chosen = smallest(grams, run_words - half + 1)[begin]
+    new = np.flatnonzero(np.r_[True, chosen[1:] != chosen[:-1]])
+    size, start = np.diff(np.r_[new, len(begin)]), begin[new]
+    gram, passages = grams[chosen[new]], hashes(begin, begin + run_words)
+    return Stretches(text[start], start - first[text[start]], size, gram.view(np.int64), hashes(start, start + size - 1 + run_words).view(np.int64),
+                     passages.view(np.int64), repeated_within(text[start], gram, size, passages))
+
+
+def repeated_within(text: np.ndarray, gram: np.ndarray, size: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """Whether each passage stands further up in its text; only fingerprints that return there are looked at."""
+    _, kind, times = np.unique(mix(gram + text.astype(np.uint64) * _STEP), return_inverse=True, return_counts=True)
+    likely = np.flatnonzero(np.repeat(times[kind] > 1, size))
+    _, earliest = np.unique(mix(passages[likely] + np.repeat(text, size)[likely].astype(np.uint64) * _STEP), return_index=True)
+    again = np.zeros(len(passages), dtype=bool)
+    again[likely] = True
+    again[likely[earliest]] = False
+    return again
 
 
 def order_key() -> Column:
@@ -136,59 +100,71 @@ def order_key() -> Column:
     return F.coalesce("doc_id", F.lit(-(1 << 63)))
 
 
+def merge_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Joins the overlapping and touching ``runs`` of each row."""
+    for batch in batches:
+        merged = []
+        for runs in batch["runs"].to_pylist():
+            joined: list[list[int]] = []
+            for start, end in sorted(runs):
+                if joined and start <= joined[-1][1]:
+                    joined[-1][1] = max(end, joined[-1][1])
+                else:
+                    joined.append([start, end])
+            merged.append(joined)
+        yield pa.record_batch([batch["_order"], batch["_node"], pa.array(merged, pa.list_(pa.list_(pa.int64())))],
+                              names=["_order", "_node", "runs"])
+
+
 def find_repeats(docs: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     """Word ranges that repeat an earlier passage: ``_order`` (id), ``_node`` (text key) and ``runs`` (starts and ends).
 
     Earlier means a smaller ``doc_id``, or further up in the same text.
 
-    A fingerprint's first document is the source for all others that have it.
-    Only fingerprints and ids are shuffled for that, and only documents that
-    share one are read again to extend the matches.
+    Every passage of ``run_words`` words is compared with all others that have
+    its fingerprint, by hash and without pairs of documents.  Where all places
+    of a fingerprint have the same words around it, its passages are compared
+    as one; elsewhere, such as at the borders of a repeat, one by one.
     """
     checkpoint_root(docs.sparkSession)
     ship_package(docs.sparkSession)
-    keyed = docs.select(order_key().alias("_order"), text_key().alias("_node"), "text")
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start, end in slices(batch["text"]):
-                text, gram, _ = fingerprints(wrapped_words(batch["text"].slice(start, end - start)))
-                order = np.lexsort((gram, text))
-                text, gram = text[order], gram[order]
-                new = np.r_[True, (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])][:len(gram)]
-                times = np.diff(np.r_[np.flatnonzero(new), len(gram)])
-                rows = pa.array(text[new] + start)
-                yield pa.record_batch({"gram": gram[new].view(np.int64), "_order": batch["_order"].take(rows), "again": times > 1})
-
-    marks = keyed.select("_order", "text").mapInArrow(select, "gram bigint, _order bigint, again boolean")
-    sources = (marks.groupBy("gram").agg(F.min("_order").alias("source"), F.max("_order").alias("last"), F.max("again").alias("again"))
-               .where("source < last or again").select("gram", "source"))
-    pairs = (marks.join(sources, "gram").where("_order != source or again")
-             .select("_order", "source").distinct().checkpoint())
-    met = bounded_broadcast(pairs.select("_order").union(pairs.select("source")).distinct())
-    texts = keyed.join(met, "_order")
-
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                found = stretches(batch["text"].slice(start, end - start), run_words)
+                yield pa.record_batch({"gram": found.gram, "whole": found.whole})
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start, end in slices(batch["source_text"]):
-                part = batch.slice(start, end - start)
-                here, there = Lines(part["text"]), Lines(part["source_text"])
-                runs = []
-                for i, itself in enumerate(pc.equal(part["_order"], part["source"]).to_pylist()):
-                    words, gram, word = here[i]
-                    source, source_gram, source_word = there[i]
-                    anchors = shared_anchors(gram, word, source_gram, source_word)
-                    runs.append(repeated_runs(words, source, anchors[anchors[:, 0] != anchors[:, 1]] if itself else anchors, run_words))
-                found = pa.array([bool(r) for r in runs])
-                yield pa.record_batch([part["_order"], part["_node"], pa.array(runs, pa.list_(pa.list_(pa.int64())))],
-                                      names=["_order", "_node", "runs"]).filter(found)
-
-    # Rows that share an id but not a text: each is compared with itself only.
-    source = texts.select(F.col("_order").alias("source"), F.col("_node").alias("_other"), F.col("text").alias("source_text"))
-    return (pairs.join(texts, "_order").join(source, "source").where("_order != source or _node = _other")
-            .select("_order", "_node", "source", "text", "source_text")
-            .mapInArrow(extend, "_order bigint, _node binary, runs array<array<bigint>>")
-            .groupBy("_order", "_node").agg(F.flatten(F.collect_set("runs")).alias("runs")))
+            for start, end in slices(batch["text"]):
+                found = stretches(batch["text"].slice(start, end - start), run_words)
+                rows = pa.array(found.text + start)
+                borders = pa.array(np.r_[0, np.cumsum(found.size)].astype(np.int32))
+                yield pa.record_batch({
+                    "gram": found.gram, "_order": batch["_order"].take(rows), "_node": batch["_node"].take(rows), "start": found.start.astype(np.int32),
+                    "size": found.size.astype(np.int32), "whole": found.whole, "passages": pa.ListArray.from_arrays(borders, pa.array(found.passages)),
+                    "again": pa.ListArray.from_arrays(borders, pa.array(found.again))})
+
+    shared = bounded_broadcast(
+        docs.select("text").mapInArrow(mark, "gram bigint, whole bigint")
+        .groupBy("gram").agg(F.count("*").alias("n"), F.min("whole").alias("low"), F.max("whole").alias("high"))
+        .where("n > 1").select("gram", (F.col("low") != F.col("high")).alias("differs")).checkpoint())
+    each = F.transform("passages", lambda key, i: F.struct(
+        key.alias("key"), (F.col("start") + i).alias("start"), (F.col("start") + i + run_words).alias("end"), F.get("again", i).alias("again")))
+    whole = F.array(F.struct(F.col("whole").alias("key"), F.col("start"), (F.col("start") + F.col("size") - 1 + run_words).alias("end"),
+                             F.get("again", F.lit(0)).alias("again")))
+    places = stored(
+        docs.select(order_key().alias("_order"), text_key().alias("_node"), "text")
+        .mapInArrow(place, "gram bigint, _order bigint, _node binary, start int, size int, whole bigint, passages array<bigint>, again array<boolean>")
+        .join(shared, "gram").select("gram", "_order", "_node", F.inline(F.when(F.col("differs"), each).otherwise(whole))))
+    sources = (places.groupBy("gram", "key").agg(F.min("_order").alias("source"), F.max("_order").alias("last"))
+               .where("source < last").select("gram", "key", "source"))
+    later = places.join(sources, ["gram", "key"]).where("source < _order and not again")
+    run = F.array(F.col("start").cast("bigint"), F.col("end").cast("bigint"))
+    return (later.select("_order", "_node", run.alias("run")).union(places.where("again").select("_order", "_node", run.alias("run")))
+            .groupBy("_order", "_node").agg(F.collect_set("run").alias("runs"))
+            .mapInArrow(merge_runs, "_order bigint, _node binary, runs array<array<bigint>>"))
 
 
 def cut_runs(text: str, runs: list[list[int]]) -> str:
