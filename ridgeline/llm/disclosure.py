@@ -1,9 +1,9 @@
-"""Personal data in texts, and terms near it that give it away.
+"""Personal data in texts, and terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, card and phone numbers.  How
-often a term stands next to one of these entities, against how often it occurs
-in the corpus, tells how much of the entity's identity the term reveals;
-telling terms are protected as well.  Everything here is DataFrame operations.
+many texts a term shares with one of these entities, against how many it
+occurs in, tells how much of the entity's identity the term reveals; telling
+terms are protected as well, wherever they stand.  Everything here is DataFrame operations.
 """
 
 from __future__ import annotations
@@ -69,57 +69,70 @@ def find_entities(texts: DataFrame) -> DataFrame:
     return found[0].unionByName(found[1]).unionByName(found[2]).unionByName(found[3])
 
 
-def context_terms(texts: DataFrame, entities: DataFrame) -> DataFrame:
-    """Terms within ``CONTEXT_CHARACTERS`` of an entity, with their places.
+def entity_contexts(texts: DataFrame, entities: DataFrame) -> DataFrame:
+    """The ``CONTEXT_CHARACTERS`` before and after every entity: ``node``, ``value``, ``near`` (both sides) and their hash ``context``."""
+    begin = F.greatest(F.col("start") - CONTEXT_CHARACTERS, F.lit(0))
+    before = F.col("text").substr((begin + 1).cast("int"), (F.col("start") - begin).cast("int"))
+    after = F.col("text").substr((F.col("end") + 1).cast("int"), F.lit(CONTEXT_CHARACTERS))
+    return (entities.join(texts, "node").select("node", "value", F.concat_ws(" ", before, after).alias("near"))
+            .withColumn("context", F.xxhash64("near")))
 
-    Returns the entity's ``node``, ``value`` and a ``context`` hash, and each
-    ``term`` (lower case, three characters or more, with a letter) with its ``start`` and ``end``.
-    """
-    sides = []
-    for after in (False, True):
-        begin = F.col("end") if after else F.greatest(F.col("start") - CONTEXT_CHARACTERS, F.lit(0))
-        size = F.lit(CONTEXT_CHARACTERS) if after else F.col("start") - begin
-        sides.append(F.struct(begin.alias("begin"), F.col("text").substr((begin + 1).cast("int"), size.cast("int")).alias("part")))
-    near = (entities.join(texts, "node")
-            .select("node", "value", F.length("text").alias("size"), sides[0].alias("before"), sides[1].alias("after"))
-            .withColumn("context", F.xxhash64("before.part", "after.part"))
-            .select("node", "value", "context", "size", F.explode(F.array("before", "after")).alias("side"))
-            .select("node", "value", "context", "size", "side.begin", "side.part"))
-    words = F.split("part", r"[\s]", -1)
-    placed = F.transform(words, lambda w, i: F.struct(
-        w.alias("word"),
-        (F.col("begin") + i + F.aggregate(F.slice(words, 1, i), F.lit(0), lambda a, x: a + F.length(x))).alias("start")))
-    each = near.select("node", "value", "context", "size", "begin", (F.col("begin") + F.length("part")).alias("stop"), F.explode(placed).alias("w"))
-    end = F.col("w.start") + F.length("w.word")
-    # A word cut off at the border of the context says nothing.
-    whole = ((F.col("w.start") > F.col("begin")) | (F.col("begin") == 0)) & ((end < F.col("stop")) | (end == F.col("size")))
-    return (each.where(whole & (F.length("w.word") >= 3) & F.col("w.word").rlike(r"\p{L}") & ~F.col("w.word").rlike("[@0-9]"))
-            .select("node", "value", "context", F.lower("w.word").alias("term"), F.col("w.start").cast("bigint").alias("start"), end.cast("bigint").alias("end")))
+
+def terms_of(text: Column) -> Column:
+    """Distinct words of a text that can be terms: lower case, three characters or more, with a letter, without digits and ``@``."""
+    return F.filter(F.array_distinct(F.split(F.lower(text), r"[\s]+")), lambda w: (F.length(w) >= 3) & w.rlike(r"\p{L}") & ~w.rlike("[@0-9]"))
 
 
 def telling_terms(texts: DataFrame, holders: DataFrame, entities: DataFrame, disclosure: float, contexts: int) -> DataFrame:
-    """Places of terms that disclose the entity next to them: ``node``, ``kind`` ("term"), ``start``, ``end``.
-
-    The pointwise mutual information of term and entity over all texts,
-    divided by the entity's own information, is the share of its identity
-    that the term reveals: 1 if the term occurs only with the entity, near 0
-    for common words.  A term counts from ``disclosure`` on, and only with
-    ``contexts`` different contexts as evidence, so chance company and copied
-    texts do not make a term telling.  ``texts`` is the corpus, ``holders`` its
-    distinct texts with entities.
+    """Terms that disclose an entity: ``term``.
+
+    The pointwise mutual information of term and entity over all distinct
+    texts, divided by the entity's own information, is the share of its
+    identity that the term reveals: 1 if the term occurs only with the entity,
+    near 0 for common words.  A term counts from ``disclosure`` on, and only
+    with ``contexts`` different contexts as evidence, so chance company and
+    copied texts do not make a term telling.  A text is evidence once, or as
+    often as the term stands right beside the entity there.  ``texts`` is the
+    corpus, ``holders`` its distinct texts with entities.
     """
-    near = context_terms(holders, entities).checkpoint()
-    both = (near.groupBy("value", "term").agg(F.countDistinct("context").alias("n"), F.countDistinct("node").alias("joint"))
-            .where(F.col("n") >= contexts).checkpoint())
+    around = entity_contexts(holders, entities).checkpoint()
+    known = (around.groupBy("value").agg(F.countDistinct("context").alias("n"), F.countDistinct("node").alias("with_entity"))
+             .where(F.col("n") >= contexts).drop("n").checkpoint())
+    around = around.join(known, "value", "left_semi")
+    beside = (around.select("value", "context", F.explode(terms_of(F.col("near"))).alias("term"))
+              .groupBy("value", "term").agg(F.countDistinct("context").alias("beside")))
+    once = around.groupBy("node", "value").agg(F.min("context").alias("context"))
+    words = holders.join(once.select("node").distinct(), "node", "left_semi").select("node", F.explode(terms_of(F.col("text"))).alias("term"))
+    both = (once.join(words, "node").groupBy("value", "term").agg(F.count("*").alias("joint"), F.countDistinct("context").alias("n"))
+            .join(beside, ["value", "term"], "left").where(F.greatest("n", "beside") >= contexts).select("value", "term", "joint").checkpoint())
     asked = bounded_broadcast(both.select("term").distinct())
-    spread = (texts.select(F.explode(F.array_distinct(F.split(F.lower("text"), r"[\s]+"))).alias("term"))
-              .join(asked, "term").groupBy("term").agg(F.count("*").alias("with_term")))
-    known = entities.join(both.select("value").distinct(), "value", "left_semi").groupBy("value").agg(F.countDistinct("node").alias("with_entity"))
-    every = F.lit(texts.count())
+    copies = texts.groupBy("node").agg(F.count("*").alias("copies")).checkpoint()
+    # Each of n copies counts as 1/n, so a text counts once without moving it.
+    share = F.lit(1.0) / F.coalesce("copies", F.lit(1))
+    spread = (texts.join(bounded_broadcast(copies.where("copies > 1")), "node", "left")
+              .select(share.alias("share"), F.explode(terms_of(F.col("text"))).alias("term"))
+              .join(asked, "term").groupBy("term").agg(F.round(F.sum("share")).alias("with_term")))
+    every = F.lit(copies.count())
     information = F.log2(every / F.col("with_entity"))
     shared = F.log2(F.col("joint") * every / (F.col("with_entity") * F.col("with_term")))
-    telling = both.join(spread, "term").join(known, "value").where((information > 0) & (shared >= disclosure * information))
-    return near.join(telling.select("value", "term"), ["value", "term"]).select("node", F.lit("term").alias("kind"), "start", "end").distinct()
+    return (both.join(spread, "term").join(known, "value").where((information > 0) & (shared >= disclosure * information))
+            .select("term").distinct())
+
+
+def term_places(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """Every place of the terms in all texts: ``node``, ``kind`` ("term"), ``start``, ``end``."""
+    held = (texts.select("node", F.explode(terms_of(F.col("text"))).alias("term")).join(bounded_broadcast(terms), "term")
+            .groupBy("node").agg(F.collect_set("term").alias("terms")).checkpoint())
+
+    def step(done: Column, word: Column) -> Column:
+        end = done["at"] + F.length(word)
+        place = F.array(F.struct(done["at"].alias("start"), end.alias("end")))
+        found = F.when(F.array_contains("terms", F.lower(word)), F.concat(done["found"], place)).otherwise(done["found"])
+        return F.struct((end + 1).alias("at"), found.alias("found"))
+
+    none = F.struct(F.lit(0).cast("bigint").alias("at"), F.array().cast("array<struct<start:bigint,end:bigint>>").alias("found"))
+    places = F.aggregate(F.split("text", r"[\s]", -1), none, step)["found"]
+    return (texts.join(bounded_broadcast(held), "node").select("node", F.lit("term").alias("kind"), F.inline(places)).distinct())
 
 
 def find_disclosures(docs: DataFrame, disclosure: float = DISCLOSURE, contexts: int = CONTEXTS) -> DataFrame:
@@ -132,8 +145,8 @@ def find_disclosures(docs: DataFrame, disclosure: float = DISCLOSURE, contexts:
     texts = docs.select(text_key().alias("node"), F.coalesce("text", F.lit("")).alias("text"))
     held = texts.where(F.col("text").rlike("[0-9@]")).groupBy("node").agg(F.first("text").alias("text")).checkpoint()
     entities = find_entities(held).checkpoint()
-    terms = telling_terms(texts, held, entities, disclosure, contexts)
-    return entities.select("node", "kind", "start", "end").unionByName(terms)
+    terms = telling_terms(texts, held, entities, disclosure, contexts).checkpoint()
+    return entities.select("node", "kind", "start", "end").unionByName(term_places(texts, terms))
 
 
 def describe_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
