@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.llm import brown, disclosure, encoding, fragments, lengths, neighbours, packing, phrases, repeated_lines, toxicity
+from ridgeline.llm import alignment, brown, decontamination, disclosure, encoding, fragments, lengths, neighbours, packing
 from ridgeline.llm import near_duplicates as near_duplicates_of
+from ridgeline.llm import phrases, repeated_lines, resampling, toxicity
 from ridgeline.session import table_path
 
 
@@ -83,3 +84,23 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
 def remove_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without the passages that an earlier one has already."""
     return repeated_lines.remove_repeats(_documents(spark, tables_dir)).select("doc_id", "text", "removed_words")
+
+
+def draw_like_benchmark(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Importance of every document for the benchmark's word runs, and the rank of the quarter that is drawn."""
+    benchmark = spark.read.parquet(table_path(tables_dir, "benchmark"))
+    return resampling.resample(_documents(spark, tables_dir), benchmark).drop("n_words")
+
+
+def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document stands in the benchmark, and a checksum of the ids of the items it holds."""
+    found = decontamination.find_items(_documents(spark, tables_dir), spark.read.parquet(table_path(tables_dir, "benchmark")))
+    hit = F.aggregate("passages", F.lit(0).cast("bigint"), lambda total, p: total + p["end"] - p["start"])
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), (F.size("passages") > 0).alias("contaminated"))
+
+
+def align_tokenizers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of a byte-level and a SentencePiece vocabulary that stand for the same text, counted over all documents."""
+    return alignment.align_documents(_documents(spark, tables_dir), encoding.vocabulary_path(encoding.BYTE_VOCABULARY),
+                                     encoding.vocabulary_path(alignment.PIECE_VOCABULARY))
