@@ -39,6 +39,7 @@ from ridgeline.session import ship_package
 
 PIECE_VOCABULARY = "piece_bpe_32k.model"
 PART_PAIRS = 500_000
+RUN_BYTES = 2 << 20  # text of a run; its tokens and links take about 100 times as much memory
 _ID_BITS = 20  # a pair is one integer: the A id above the B id
 
 
@@ -176,7 +177,7 @@ def _spill_runs(docs: DataFrame, a: Broadcast, b: Broadcast) -> DataFrame:
 
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = load_vocabularies(a.value, b.value)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, RUN_BYTES):
             found = align_texts(batch["text"].to_pylist(), words)
             text, pair, links = linked_pairs(found)
             pairs, place, held = np.unique(pair, return_inverse=True, return_counts=True)
