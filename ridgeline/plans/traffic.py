@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ridgeline.operators import markers, traffic
+from ridgeline.operators import corrections, episodes, markers, traffic
 from ridgeline.operators.partitioning import spread
 from ridgeline.session import table_path, work_path
 from ridgeline.sources import detectors as det_src
@@ -49,6 +49,24 @@ def queue_ends(spark: SparkSession, tables_dir: str, road: str = "E4N", status:
                               density_min, jump_min, gap_s)
 
 
+def queue_episodes(spark: SparkSession, tables_dir: str, road: str = "E4N", gap_s: int = 180) -> DataFrame:
+    """When each detector saw queues: its queue ends grouped into episodes."""
+    return episodes.queue_episodes(queue_ends(spark, tables_dir, road), gap_s)
+
+
+def queue_jams(spark: SparkSession, tables_dir: str, road: str = "E4N", within_s: int = 300) -> DataFrame:
+    """Where jams began, how far they spread over neighbouring detectors, and how long they lasted."""
+    return episodes.queue_jams(queue_episodes(spark, tables_dir, road), detector_topology(spark, tables_dir), within_s)
+
+
+def queue_end_corrections(spark: SparkSession, tables_dir: str, road: str = "E4N") -> DataFrame:
+    """Reported queue ends that late readings add, remove or change."""
+    from ridgeline.sources import late_lines
+
+    lines = late_lines.read_reading_lines(spark, table_path(tables_dir, "reading_lines"))
+    return corrections.queue_end_corrections(_readings(spark, tables_dir), late_lines.parse_reading_lines(lines), road)
+
+
 def locate_queues(spark: SparkSession, tables_dir: str, road: str = "E4N") -> DataFrame:
     return traffic.locate_queues(queue_ends(spark, tables_dir, road), _detectors(spark, tables_dir))
 

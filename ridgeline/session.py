@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", app: str = "ridgeline",
@@ -64,6 +64,16 @@ def work_path(spark: SparkSession, name: str) -> str:
     return f"{root}/ridgeline/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str = "step") -> DataFrame:
+    """``df``, written to the shared work folder and read from there.
+
+    Cuts the lineage of jobs with many steps, and gives Spark the true size of each step.
+    """
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Path of the Parquet table ``name`` inside a tables folder."""
     return os.path.join(tables_dir, f"{name}.parquet")
