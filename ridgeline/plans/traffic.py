@@ -153,26 +153,38 @@ def flow_parquet_roundtrip(spark: SparkSession, tables_dir: str, road: str = "E4
     return rd_src.read_flow_parquet(spark, path, road, status)
 
 
-def ingest_reading_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parse the late lines, append good ones to a typed table, quarantine the rest."""
+def ingest_reading_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Parse the late lines, append good ones to a typed table, quarantine the rest.
+
+    The tables ``readings`` and ``quarantine`` go to the folder ``out``, by
+    default a fresh one in the shared work area.
+    """
     from ridgeline.sources import late_lines
 
     lines = late_lines.read_reading_lines(spark, table_path(tables_dir, "reading_lines"))
-    root = work_path(spark, "late-readings")
+    root = out or work_path(spark, "late-readings")
     late_lines.ingest_reading_lines(lines, f"{root}/readings", f"{root}/quarantine")
     return spark.read.parquet(f"{root}/readings")
 
 
-def merge_late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the late lines into readings and commit the result as a new snapshot."""
-    from ridgeline.sources import late_lines
+def merge_late_readings(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Merge the late lines into the readings and return the newest version.
+
+    ``out`` holds the versioned table (``readings``), the typed late rows
+    (``late``) and the lines that do not parse (``quarantine``); by default it
+    is a fresh folder in the shared work area.  Running the job again on the
+    same ``out`` continues from its newest version.
+    """
+    from ridgeline.sources import late_lines, versioned
 
     lines = late_lines.read_reading_lines(spark, table_path(tables_dir, "reading_lines"))
-    root = work_path(spark, "merged-readings")
+    root = out or work_path(spark, "merged-readings")
     late = late_lines.ingest_reading_lines(lines, f"{root}/late", f"{root}/quarantine")
-    merged = late_lines.merge_late_readings(_readings(spark, tables_dir), late)
-    late_lines.commit_snapshot(merged, f"{root}/readings")
-    return late_lines.read_current_snapshot(spark, f"{root}/readings")
+    table = versioned.VersionedReadings(spark, f"{root}/readings")
+    if table.version() < 0:
+        table.begin(table_path(tables_dir, "readings"))
+    table.merge(late)
+    return versioned.current_readings(table)
 
 
 def detector_hourly_profile(spark: SparkSession, tables_dir: str, road: str = "E4N") -> DataFrame:

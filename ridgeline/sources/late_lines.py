@@ -1,11 +1,10 @@
-"""Late deliveries of readings as raw text lines: parse, quarantine, merge, commit."""
+"""Late deliveries of readings as raw text lines: parse, quarantine, merge."""
 
 from __future__ import annotations
 
-import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -79,19 +78,19 @@ def bad_reading_lines(lines: DataFrame) -> DataFrame:
 def ingest_reading_lines(lines: DataFrame, readings_path: str, quarantine_path: str) -> DataFrame:
     """Append good lines to a typed readings table, quarantine the rest.
 
-    Both writes come from one cached parse, and the function checks that
-    good plus quarantined rows equal the input rows.  Returns the typed rows
-    appended in this call.
+    Both writes come from one cached parse, and the rows that they wrote must
+    add up to the input rows.  Returns the typed rows appended in this call.
     """
     parsed = split_reading_lines(lines).persist()
     try:
         good = parsed.where("good").select("batch_id", "line_no", *READING_COLUMNS)
         bad = parsed.where(~F.col("good")).select("batch_id", "line_no", "line")
-        good.write.mode("append").parquet(readings_path)
-        bad.write.mode("append").parquet(quarantine_path)
-        counts = parsed.groupBy("good").count().collect()
-        total = lines.count()
-        if sum(r["count"] for r in counts) != total:
+        written = 0
+        for rows, path in ((good, readings_path), (bad, quarantine_path)):
+            seen = Observation()
+            rows.observe(seen, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+            written += seen.get["rows"]
+        if written != lines.count():
             raise RuntimeError("good and quarantined lines do not add up to the input")
     finally:
         parsed.unpersist()
@@ -104,8 +103,8 @@ def merge_late_readings(readings: DataFrame, late: DataFrame) -> DataFrame:
     For a key with at least one late row, the late row of the largest
     (batch_id, line_no) replaces every stored row of that key.  Stored rows
     whose key has no late row, or has a NULL part, stay as they are, repeats
-    included; late rows with a NULL key part are appended.  Re-merging the
-    same late rows into the result changes nothing.
+    included; late rows with a NULL key part are appended.  For a stored table
+    that takes many merges, see ``versioned.VersionedReadings``.
 
     The latest late row per key comes from a hash-partial ``max_by``; the
     replacement is a left anti join, both shuffled on the full minute key, so
@@ -119,60 +118,3 @@ def merge_late_readings(readings: DataFrame, late: DataFrame) -> DataFrame:
     kept = readings.join(latest.select(*READING_KEY), on=READING_KEY, how="left_anti")
     unkeyed = late.where(~has_key).select(*READING_COLUMNS)
     return kept.select(*READING_COLUMNS).unionByName(latest_rows).unionByName(unkeyed)
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    Path = jvm.org.apache.hadoop.fs.Path
-    p = Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), Path
-
-
-def _versions(fs, Path, log_dir: str) -> list[int]:
-    if not fs.exists(Path(log_dir)):
-        return []
-    return sorted(int(st.getPath().getName()) for st in fs.listStatus(Path(log_dir))
-                  if st.getPath().getName().isdigit())
-
-
-def commit_snapshot(df: DataFrame, table_root: str) -> str:
-    """Write ``df`` as a new snapshot of a table and switch to it atomically.
-
-    The rows go to a fresh snapshot folder first.  The switch is the rename
-    of a small pointer file to the next version number in the table's
-    ``_log`` folder: readers take the highest version, so they see the old
-    or the new table, never a mix, and two writers racing for one version
-    make the second rename fail instead of losing an update.
-    """
-    spark = df.sparkSession
-    root = table_root.rstrip("/")
-    name = f"snapshot-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(f"{root}/{name}")
-    fs, Path = _fs(spark, root)
-    log_dir = f"{root}/_log"
-    fs.mkdirs(Path(log_dir))
-    versions = _versions(fs, Path, log_dir)
-    nxt = (versions[-1] + 1) if versions else 0
-    tmp = Path(f"{root}/_log/.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, False)
-    out.write(bytearray(name.encode()))
-    out.close()
-    if not fs.rename(tmp, Path(f"{log_dir}/{nxt:020d}")):
-        fs.delete(tmp, False)
-        raise RuntimeError("another commit took this table version; retry the merge")
-    return f"{root}/{name}"
-
-
-def read_current_snapshot(spark: SparkSession, table_root: str) -> DataFrame:
-    """The snapshot named by a table's highest committed version."""
-    root = table_root.rstrip("/")
-    fs, Path = _fs(spark, root)
-    versions = _versions(fs, Path, f"{root}/_log")
-    if not versions:
-        raise FileNotFoundError(f"no committed snapshot under {root}")
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(Path(f"{root}/_log/{versions[-1]:020d}"))
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream))
-    name = reader.readLine()
-    reader.close()
-    return spark.read.schema(READINGS_SCHEMA).parquet(f"{root}/{name}")

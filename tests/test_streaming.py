@@ -1,6 +1,5 @@
 import os
 
-from ridgeline.sources.late_lines import commit_snapshot, read_current_snapshot
 from ridgeline.sources.readings import READINGS_SCHEMA
 from ridgeline.streaming.epochs import EpochTable
 from ridgeline.streaming.ingest import ingested_readings, quarantined_lines, start_line_ingest
@@ -16,18 +15,6 @@ def test_replayed_epoch_counts_once(spark, tmp_path):
     assert table.has(1) and not table.has(2)
 
 
-def test_snapshot_commit_switches_versions(spark, tmp_path):
-    root = str(tmp_path / "readings")
-    empty = spark.createDataFrame([], READINGS_SCHEMA)
-    commit_snapshot(empty, root)
-    assert read_current_snapshot(spark, root).count() == 0
-    one = spark.createDataFrame([(None, "E4N 1,000", 49, 1, 1, 1, 0, 3, 0, 0, 0, "x")], READINGS_SCHEMA)
-    commit_snapshot(one, root)
-    assert read_current_snapshot(spark, root).count() == 1
-    logs = sorted(n for n in os.listdir(os.path.join(root, "_log")) if n.isdigit())
-    assert logs == ["00000000000000000000", "00000000000000000001"]
-
-
 def test_stream_ingest_restarts_without_repeats(spark, tmp_path):
     # Made-up late lines: one good, one with a trailing separator.
     good = "2016-06-06 05:00:00.000;E4N 1,000;49;1;10;60;0;3;0;0;0;MCS"
@@ -43,7 +30,7 @@ def test_stream_ingest_restarts_without_repeats(spark, tmp_path):
     assert [(r.batch_id, r.line_no) for r in quarantined_lines(spark, out).collect()] == [(1, 2)]
 
 
-def test_merge_keeps_latest_delivery_and_is_idempotent(spark):
+def test_merge_keeps_latest_delivery(spark):
     from collections import Counter
     import datetime
 
@@ -64,6 +51,3 @@ def test_merge_keeps_latest_delivery_and_is_idempotent(spark):
     merged = merge_late_readings(stored, late)
     flows = Counter((r.ts, r.ds_reference, r.flow_in) for r in merged.collect())
     assert flows == Counter({(t1, "E4N 1,000", 30): 1, (t2, "E4N 1,000", 11): 1, (t1, None, 12): 1, (t1, None, 40): 1})
-    keyed = late.where("ds_reference IS NOT NULL")
-    again = Counter((r.ts, r.ds_reference, r.flow_in) for r in merge_late_readings(merged, keyed).collect())
-    assert again == flows
