@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -41,6 +43,14 @@ def class_accuracy(predicted: DataFrame, prediction: str = "predicted") -> DataF
         F.avg((F.col(prediction) == F.col("label")).cast("double")).alias("accuracy"))
 
 
+def accuracy_by_keep(predicted: dict[float, DataFrame]) -> DataFrame:
+    """One row per ``keep``: number of rows and share whose ``predicted`` equals ``label`` (NULL without rows)."""
+    rows = [df.agg(F.lit(keep).alias("keep"), F.count(F.lit(1)).alias("n"),
+                   F.avg((F.col("predicted") == F.col("label")).cast("double")).alias("accuracy"))
+            for keep, df in predicted.items()]
+    return reduce(DataFrame.unionByName, rows)
+
+
 def cross_entropy(z: F.Column, label: F.Column) -> F.Column:
     """Per-row softmax cross-entropy ``logsumexp(z) - z[label]``."""
     return log_sum_exp(z) - F.get(z, label)

@@ -103,12 +103,11 @@ def predict_classes(spark: SparkSession, tables_dir: str, W=None, b=None) -> Dat
     return nn.predict(images, params, cfg).select("image_id", "split", "logits", "predicted")
 
 
-def _train(spark: SparkSession, tables_dir: str, cfg: nn.NetConfig, warm: nn.NetConfig | None = None):
+def _train(spark: SparkSession, tables_dir: str, cfg: nn.NetConfig, init=None, out: str | None = None):
+    """Trains on the train split; the tables ``weights`` and ``history`` go to the folder ``out``."""
     images = _images(spark, tables_dir)
-    train, test = src.split_rows(images, "train"), src.split_rows(images, "test")
-    init = _train(spark, tables_dir, warm).params if warm is not None else None
-    run = nn.fit_network(train, test, cfg, init=init)
-    out = work_path(spark, "network")
+    run = nn.fit_network(src.split_rows(images, "train"), src.split_rows(images, "test"), cfg, init=init)
+    out = out or work_path(spark, "network")
     nn.weights_table(spark, run.params).write.parquet(f"{out}/weights")
     nn.history_table(spark, run.history).write.parquet(f"{out}/history")
     return run
@@ -119,26 +118,39 @@ def _test_predictions(spark: SparkSession, tables_dir: str, run) -> DataFrame:
     return nn.predict(test, run.params, run.config).select("image_id", "predicted")
 
 
-def fit_softmax_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _test_predictions(spark, tables_dir, _train(spark, tables_dir, SOFTMAX_SGD))
+def fit_softmax_sgd(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Predicted class of the test images; ``out`` receives the tables ``weights`` and ``history``."""
+    return _test_predictions(spark, tables_dir, _train(spark, tables_dir, SOFTMAX_SGD, out=out))
 
 
-def fit_softmax_adam(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Adam for 11,000 steps, warm-started from the plain-gradient weights."""
-    return _test_predictions(spark, tables_dir, _train(spark, tables_dir, SOFTMAX_ADAM, warm=SOFTMAX_SGD))
+def fit_softmax_adam(spark: SparkSession, tables_dir: str, weights: str | None = None, out: str | None = None) -> DataFrame:
+    """Adam for 11,000 steps from the weights table at the path ``weights``, by default that of a new plain-gradient run."""
+    if weights is None:
+        start = _train(spark, tables_dir, SOFTMAX_SGD).params
+    else:
+        start = nn.read_weights(spark.read.parquet(weights))
+    return _test_predictions(spark, tables_dir, _train(spark, tables_dir, SOFTMAX_ADAM, start, out))
 
 
-def fit_mlp(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _test_predictions(spark, tables_dir, _train(spark, tables_dir, MLP_RELU))
+def fit_mlp(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    return _test_predictions(spark, tables_dir, _train(spark, tables_dir, MLP_RELU, out=out))
 
 
-def fit_mlp_regularized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _test_predictions(spark, tables_dir, _train(spark, tables_dir, MLP_SIGMOID))
+def fit_mlp_regularized(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    return _test_predictions(spark, tables_dir, _train(spark, tables_dir, MLP_SIGMOID, out=out))
 
 
-def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+def dropout_accuracy(spark: SparkSession, tables_dir: str, keeps: tuple = (1.0, 0.75)) -> DataFrame:
+    """Test accuracy of the ReLU perceptron with each share of its hidden units kept while scoring."""
+    images = _images(spark, tables_dir)
+    test = src.split_rows(images, "test")
+    run = nn.fit_network(src.split_rows(images, "train"), None, MLP_RELU)
+    return ops.accuracy_by_keep({keep: nn.predict(test, run.params, run.config, ("image_id", "label"), keep) for keep in keeps})
+
+
+def training_history(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Learning curve of the ReLU perceptron: batch and test metrics every 100 steps."""
-    return nn.history_table(spark, _train(spark, tables_dir, MLP_RELU).history)
+    return nn.history_table(spark, _train(spark, tables_dir, MLP_RELU, out=out).history)
 
 
 def history_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -69,7 +69,8 @@ def test_backward_matches_finite_differences():
             assert grads[i].ravel()[j] == pytest.approx((up - down) / 2e-6, abs=1e-6)
 
 
-def test_training_beats_chance(spark):
+@pytest.fixture(scope="module")
+def blocks_of_light(spark):
     # Made-up, linearly separable images: class c lights up pixel block c.
     rng = np.random.default_rng(0)
     rows = []
@@ -78,15 +79,74 @@ def test_training_beats_chance(spark):
         px = rng.random(784) * 0.2
         px[c * 78:(c + 1) * 78] += 0.6
         rows.append((i, "train" if i % 5 else "test", c, [float(v) for v in np.clip(px, 0, 1)]))
-    df = spark.createDataFrame(rows, "image_id bigint, split string, label int, pixels array<float>")
-    train, test = df.where("split = 'train'"), df.where("split = 'test'")
+    return spark.createDataFrame(rows, "image_id bigint, split string, label int, pixels array<float>").persist()
+
+
+def test_training_beats_chance(blocks_of_light):
+    train, test = blocks_of_light.where("split = 'train'"), blocks_of_light.where("split = 'test'")
     cfg = nn.NetConfig(layers=(784, 10), activation="none", init="zeros", optimizer="sgd", lr=0.5,
-                       steps=201, shards=2)
+                       steps=201, shards=2, steps_per_job=150)
     run = nn.fit_network(train, test, cfg)
-    assert [h[0] for h in run.history if h[1] == "test"] == [0, 100, 200]
+    assert [h[:2] for h in run.history] == [(step, split) for step in (0, 100, 200) for split in ("batch", "test")]
     acc = nn.predict(test, run.params, cfg, ("image_id", "label")).agg(F.avg((F.col("predicted") == F.col("label")).cast("double"))).first()[0]
-    assert acc > 0.9
+    assert acc > 0.9 and run.history[-1][2] == pytest.approx(acc)
     assert nn.nearest_centroid_accuracy(train, test) > 0.9
+    again = nn.fit_network(train.repartition(7), None, cfg)
+    assert all((a == b).all() for a, b in zip(run.params, again.params, strict=True))
+
+
+def test_every_pass_has_each_row_once_in_a_new_order():
+    blocks = {1: 30, 3: 30, 5: 11}
+    passes = [[tuple(r) for r in nn.batch_rows(blocks, 0, lap * 71, (lap + 1) * 71).T.tolist()] for lap in range(3)]
+    assert all(sorted(rows) == [(b, p) for b, n in blocks.items() for p in range(n)] for rows in passes)
+    assert len({tuple(rows) for rows in passes}) == 3
+    assert [tuple(r) for r in nn.batch_rows(blocks, 0, 50, 170).T.tolist()] == sum(passes, [])[50:170]
+
+
+def test_batch_metrics_are_those_of_one_named_batch(blocks_of_light):
+    train, test = blocks_of_light.where("split = 'train'"), blocks_of_light.where("split = 'test'")
+    cfg = nn.NetConfig(layers=(784, 12, 10), steps=1, every=1, shards=3, lr=0.05)
+    run = nn.fit_network(train, test, cfg)
+    # 480 rows in three blocks of 160; the first shard owns the first block.
+    _, places = nn.batch_rows({0: 160}, cfg.seed, 0, 100)
+    dealt = {r.position: r.image_id for r in ops.assign_minibatches(train, 160, cfg.seed).collect() if r.batch == 0}
+    batch = train.where(F.col("image_id").isin([dealt[p] for p in places.tolist()])).toPandas()
+    logits, _ = nn.forward(run.params, np.stack(batch["pixels"]).astype(np.float32), cfg.activation)
+    loss, accuracy, _ = nn.softmax_loss(logits, batch["label"].to_numpy())
+    assert len(batch) == 100
+    assert run.history[0] == (0, "batch", pytest.approx(accuracy), pytest.approx(loss, rel=1e-5))
+
+
+def test_averaging_returns_one_model_for_any_number_of_shards(spark):
+    def pieces(shards):
+        rows = [("params", piece, shard, np.full(4, shard * 10 + piece, np.float32).tobytes()) for piece in (0, 1) for shard in range(shards)]
+        return spark.createDataFrame(rows, nn.PIECES)
+
+    for shards in (2, 20):
+        found = sorted((r.model, r.piece, *np.frombuffer(r["values"], np.float32)) for r in nn._average(pieces(shards)).collect())
+        middle = (shards - 1) * 5
+        assert found == [("params", 0, *[middle] * 4), ("params", 1, *[middle + 1] * 4)]
+
+
+def test_dropout_while_scoring_ignores_partitions(blocks_of_light):
+    cfg = nn.NetConfig(layers=(784, 40, 20, 10), seed=3)
+    rows, params = blocks_of_light.select("image_id", "pixels"), nn.init_params(cfg)
+    few, many, off = ({r.image_id: r.logits for r in nn.predict(df, params, cfg, ("image_id",), keep).collect()}
+                      for df, keep in ((rows.coalesce(1), 0.75), (rows.repartition(9), 0.75), (rows, 1.0)))
+    assert few.keys() == many.keys() and all(np.allclose(few[i], many[i], rtol=1e-12) for i in few)
+    assert not any(np.allclose(few[i], off[i]) for i in few)
+    masks = nn.dropout_masks(np.array([[0.1, 0.8, 0.7]]), (784, 2, 1, 10), 0.75)
+    assert [m.tolist() for m in masks] == [[[pytest.approx(4 / 3), 0]], [[pytest.approx(4 / 3)]]]
+
+
+def test_scores_are_exact_in_double_and_weights_survive_a_table(spark):
+    w, b = np.full((784, 10), 1 / 3), np.arange(10) * (1 + 2 ** -40)
+    image = spark.createDataFrame([(1, "test", [1.0] * 784)], "image_id bigint, split string, pixels array<float>")
+    got = nn.predict(image, [w, b], nn.NetConfig(layers=(784, 10), activation="none")).first()
+    assert np.allclose(got.logits, 784 / 3 + b, rtol=1e-13, atol=0) and got.predicted == 9
+    params = nn.init_params(nn.NetConfig(layers=(5, 1, 3)))
+    back = nn.read_weights(nn.weights_table(spark, params))
+    assert [p.shape for p in back] == [p.shape for p in params] and all((p == q).all() for p, q in zip(back, params, strict=True))
 
 
 def test_minibatches_cover_each_row_once_and_ignore_partitioning(spark):
