@@ -9,7 +9,10 @@ is built from SQL expressions, so it saves, loads and runs inside
 
 from __future__ import annotations
 
-from pyspark import keyword_only
+import base64
+
+import pandas as pd
+from pyspark import cloudpickle, keyword_only
 from pyspark.ml import Estimator, Model, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import RegexTokenizer
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -118,9 +121,8 @@ class PickPositions(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadabl
 class SqlTransformer(Transformer, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """Adds a column from a SQL expression held as a string parameter.
 
-    It is the function-as-a-stage of the pipeline (any ``double -> double``
-    or ``vector -> double`` written in SQL), and it saves and loads because
-    it stores text rather than a closure.
+    It saves and loads because it stores text.  For a Python function, see
+    ``FunctionStage``.
     """
 
     expression = Param(Params._dummy(), "expression", "SQL expression", TypeConverters.toString)
@@ -134,6 +136,36 @@ class SqlTransformer(Transformer, HasOutputCol, DefaultParamsReadable, DefaultPa
         return dataset.withColumn(self.getOutputCol(), F.expr(self.getOrDefault(self.expression)))
 
 
+class FunctionStage(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Adds a column of doubles with the result of any Python function for each value of a column.
+
+    The function takes a number, or a NumPy vector where the column holds
+    arrays, and returns a number; NULL stays NULL.  It runs on Arrow batches.
+    The stage stores the function itself, pickled, so it works after saving
+    and loading.  As with any pickle, load stages only from a trusted source.
+    Where the function can be written in SQL, ``SqlTransformer`` is faster.
+    """
+
+    function = Param(Params._dummy(), "function", "pickled function, as base64 text", TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, inputCol="values", outputCol="out", function=None):
+        super().__init__()
+        given = dict(self._input_kwargs)
+        if callable(given.get("function")):
+            given["function"] = base64.b64encode(cloudpickle.dumps(given["function"])).decode()
+        self._set(**{name: value for name, value in given.items() if value is not None})
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        function = cloudpickle.loads(base64.b64decode(self.getOrDefault(self.function)))
+
+        @F.pandas_udf("double")
+        def apply(values: pd.Series) -> pd.Series:
+            return values.map(function, na_action="ignore").astype("float64")
+
+        return dataset.withColumn(self.getOutputCol(), apply(F.col(self.getInputCol())))
+
+
 class DropColumns(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Removes working columns; unknown names are ignored."""
 

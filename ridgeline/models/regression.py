@@ -4,9 +4,11 @@ tuning, and full-batch gradient descent as a custom estimator."""
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark import StorageLevel, keyword_only
+from pyspark.errors import IllegalArgumentException
 from pyspark.ml import Estimator, Model
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.functions import array_to_vector
@@ -81,6 +83,20 @@ def rmse_of(df: DataFrame, label: str = "label", prediction: str = "prediction")
                   F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), 2))).alias("rmse"))
 
 
+def errors_by_source(rows: DataFrame, fit: Callable[[], Model]) -> tuple[float | None, float | None]:
+    """Root mean squared errors on train and on score rows of the model that ``fit`` returns.
+
+    Both are None where the fit fails: without training rows, or with numbers too large to fit.
+    """
+    try:
+        model = fit()
+    except (ValueError, ArithmeticError, IllegalArgumentException, Py4JJavaError):
+        return None, None
+    scored = model.transform(with_vector(rows)).select("source", "label", "prediction")
+    found = {source: rmse_of(scored.where(F.col("source") == source)).first()["rmse"] for source in ("train", "score")}
+    return found["train"], found["score"]
+
+
 def predict_linear(df: DataFrame, weights: Sequence[float] | Column,
                    features: str = "features") -> DataFrame:
     """Appends ``prediction = w . features`` (no intercept); fails on width mismatch."""

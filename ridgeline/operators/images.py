@@ -43,6 +43,19 @@ def class_accuracy(predicted: DataFrame, prediction: str = "predicted") -> DataF
         F.avg((F.col(prediction) == F.col("label")).cast("double")).alias("accuracy"))
 
 
+def class_confusion(labelled: DataFrame, class_names: DataFrame, classes: int = 10) -> DataFrame:
+    """Number of rows for every pair of a true class (``label``) and a ``predicted`` one, pairs without rows included."""
+    spark = labelled.sparkSession
+    pairs = spark.range(classes * classes).select((F.col("id") / classes).cast("int").alias("label"),
+                                                  (F.col("id") % classes).cast("int").alias("predicted"))
+    counts = labelled.groupBy("label", "predicted").agg(F.count(F.lit(1)).alias("n"))
+    names = class_names.where(F.col("class_id").between(0, classes - 1))
+    for side in ("label", "predicted"):
+        pairs = pairs.join(names.select(F.col("class_id").alias(side), F.col("name").alias(f"{side}_name")), side, "left")
+    return pairs.join(counts, ["label", "predicted"], "left").select(
+        "label", "predicted", "label_name", "predicted_name", F.coalesce("n", F.lit(0)).alias("n"))
+
+
 def accuracy_by_keep(predicted: dict[float, DataFrame]) -> DataFrame:
     """One row per ``keep``: number of rows and share whose ``predicted`` equals ``label`` (NULL without rows)."""
     rows = [df.agg(F.lit(keep).alias("keep"), F.count(F.lit(1)).alias("n"),

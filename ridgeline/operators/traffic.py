@@ -314,3 +314,51 @@ def detector_hourly_profile(points: DataFrame) -> DataFrame:
         F.avg("average_speed").alias("mean_speed"),
         F.avg("density").alias("mean_density"),
     )
+
+
+def detector_capacity(points: DataFrame) -> DataFrame:
+    """Largest flow of every detector, and the smallest density at which it was reached.
+
+    Input: fundamental-diagram points.  One aggregate with map-side combine.
+    """
+    best = F.max(F.struct("flow_in", (-F.col("density")).alias("sparse")))
+    return points.where(F.col("lane").isNotNull() & F.col("density").isNotNull()).groupBy(*DETECTOR_KEY).agg(
+        best["flow_in"].alias("max_flow"), (-best["sparse"]).alias("density_at_max"))
+
+
+def lane_changes(valid: DataFrame) -> DataFrame:
+    """Neighbouring sites of a road whose lanes differ, with the lanes that end and begin between them.
+
+    A site's lanes are those that ever report there.  Readings are first
+    reduced to distinct lanes, so the window sees one row per site.
+    """
+    sites = valid.where(F.col("lane").isNotNull()).select(*DETECTOR_KEY).distinct().groupBy("road", "km_ref").agg(
+        F.array_sort(F.collect_list("lane")).alias("here"))
+    along = Window.partitionBy("road").orderBy("km_ref")
+    pairs = sites.select("*", F.lead("km_ref").over(along).alias("next_km_ref"), F.lead("here").over(along).alias("there"))
+    return pairs.where(F.col("here") != F.col("there")).select(
+        "road", "km_ref", "next_km_ref", F.size("here").alias("lanes"), F.size("there").alias("next_lanes"),
+        F.array_except("here", "there").alias("ended"), F.array_except("there", "here").alias("begun"))
+
+
+def site_speeds(valid: DataFrame) -> DataFrame:
+    """Mean speed of every site and minute over all lanes, weighted by flow; repeated readings count once."""
+    moving = valid.where(F.col("ts").isNotNull() & (F.col("flow_in") > 0) & (F.col("average_speed") > 0)).distinct()
+    vehicles = F.sum(F.col("flow_in").cast("long"))
+    return moving.groupBy("road", "km_ref", F.date_trunc("minute", "ts").alias("minute")).agg(
+        (F.sum(F.col("flow_in").cast("long") * F.col("average_speed")) / vehicles).alias("speed"))
+
+
+def travel_times(valid: DataFrame) -> DataFrame:
+    """Time of the drive along a road in every minute, from the speeds measured at its sites.
+
+    Between two neighbouring sites with a speed, the mean of both counts.
+    The window holds one minute's sites, so it stays small on any road.
+    """
+    along = Window.partitionBy("road", "minute").orderBy("km_ref")
+    legs = site_speeds(valid).select("*", F.lag("km_ref").over(along).alias("from_km"), F.lag("speed").over(along).alias("from_speed"))
+    metres = (F.col("km_ref") - F.col("from_km")).cast("double")
+    seconds = metres / ((F.col("speed") + F.col("from_speed")) / 2 / 3.6)
+    return legs.groupBy("road", "minute").agg(
+        F.min("km_ref").alias("from_km_ref"), F.max("km_ref").alias("to_km_ref"),
+        F.count(F.lit(1)).cast("int").alias("sites"), F.sum(seconds).alias("travel_seconds")).where(F.col("sites") > 1)

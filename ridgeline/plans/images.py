@@ -123,6 +123,14 @@ def fit_softmax_sgd(spark: SparkSession, tables_dir: str, out: str | None = None
     return _test_predictions(spark, tables_dir, _train(spark, tables_dir, SOFTMAX_SGD, out=out))
 
 
+def class_confusion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which classes the softmax classifier takes for which others on the test images."""
+    run = _train(spark, tables_dir, SOFTMAX_SGD)
+    test = src.split_rows(_images(spark, tables_dir), "test")
+    predicted = nn.predict(test, run.params, run.config, ("image_id", "label"))
+    return ops.class_confusion(predicted, spark.read.parquet(table_path(tables_dir, "class_names")))
+
+
 def fit_softmax_adam(spark: SparkSession, tables_dir: str, weights: str | None = None, out: str | None = None) -> DataFrame:
     """Adam for 11,000 steps from the weights table at the path ``weights``, by default that of a new plain-gradient run."""
     if weights is None:

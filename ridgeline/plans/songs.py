@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +81,43 @@ def song_features(spark: SparkSession, tables_dir: str, indices=(1, 2, 3),
     return _features(spark, tables_dir, indices, offset, save=True)
 
 
+def function_stages(spark: SparkSession, tables_dir: str, to_year=lambda song: song[0],
+                    to_label=lambda year: year - 1922) -> DataFrame:
+    """Year and label of every valid line, each derived by a given function inside one chain of stages.
+
+    ``to_year`` takes all numbers of a line, ``to_label`` takes the year.  The
+    chain is fitted on the training lines and then applied to all.
+    """
+    lines = _lines(spark, tables_dir)
+    chain = Pipeline(stages=[
+        feat.tokenizer("line", "tokens"), feat.TokensToNumbers(inputCol="tokens", outputCol="values"),
+        feat.FunctionStage(inputCol="values", outputCol="year", function=to_year),
+        feat.FunctionStage(inputCol="year", outputCol="label", function=to_label)])
+    return chain.fit(lines.where(F.col("source") == "train")).transform(lines).select("line_id", "source", "year", "label")
+
+
+def compare_song_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors of the four release-year models on the songs they were fitted on and on songs they have not seen."""
+    wide = _features(spark, tables_dir, indices=tuple(range(1, 11))).persist()
+    three = wide.withColumn("features", F.slice("features", 1, 3))
+    poly = three.withColumn("features", feat.polynomial_expansion(F.col("features")))
+
+    def train(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("source") == "train")
+
+    fits = {
+        "elastic_net": (three, lambda: reg.fit_elastic_net(train(three))),
+        "tuned": (three, lambda: reg.tune_elastic_net(train(three)).bestModel),
+        "tuned_polynomial": (poly, lambda: reg.tune_elastic_net(train(poly)).bestModel),
+        "gradient_descent": (wide, lambda: reg.GradientDescentRegression(maxIter=100, stepSize=1.0).fit(train(wide))),
+    }
+    try:
+        errors = [(name, *reg.errors_by_source(rows, fit)) for name, (rows, fit) in fits.items()]
+    finally:
+        wide.unpersist()
+    return spark.createDataFrame(errors, "model string, train_rmse double, score_rmse double")
+
+
 def fitted_label_shift(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label = year minus the smallest training year, learnt by the pipeline."""
     return _features(spark, tables_dir, (1, 2, 3), None)

@@ -190,3 +190,18 @@ def merge_late_readings(spark: SparkSession, tables_dir: str, out: str | None =
 def detector_hourly_profile(spark: SparkSession, tables_dir: str, road: str = "E4N") -> DataFrame:
     """Typical daily pattern of every detector: means per hour of day."""
     return traffic.detector_hourly_profile(fundamental_diagram(spark, tables_dir, road))
+
+
+def detector_capacity(spark: SparkSession, tables_dir: str, road: str = "E4N") -> DataFrame:
+    """Maximum flow of every detector and its density there, to choose thresholds for queue detection."""
+    return traffic.detector_capacity(fundamental_diagram(spark, tables_dir, road))
+
+
+def lane_changes(spark: SparkSession, tables_dir: str, road: str = "E4N") -> DataFrame:
+    """Where lanes begin or end between neighbouring sites of a road."""
+    return traffic.lane_changes(valid_readings(spark, tables_dir, road))
+
+
+def travel_times(spark: SparkSession, tables_dir: str, road: str = "E4N") -> DataFrame:
+    """How long the drive along a road takes in every minute."""
+    return traffic.travel_times(valid_readings(spark, tables_dir, road))

@@ -163,3 +163,10 @@ def test_minibatches_cover_each_row_once_and_ignore_partitioning(spark):
     assert sorted(a.values()) == [(bt, p) for bt in range(3) for p in range(sizes[bt])]
     other = {r.image_id: r.batch for r in ops.assign_minibatches(df, size=100, seed=3, epoch=1).collect()}
     assert other != {k: v[0] for k, v in a.items()}
+
+
+def test_confusion_has_every_pair_of_classes(spark):
+    rows = spark.createDataFrame([(0, 0), (0, 1), (0, 1), (2, 2)], "label int, predicted int")
+    names = spark.createDataFrame([(0, "zero"), (1, "one"), (7, "seven")], "class_id int, name string")
+    got = {(r.label, r.predicted): (r.label_name, r.predicted_name, r.n) for r in ops.class_confusion(rows, names, 3).collect()}
+    assert len(got) == 9 and got[0, 1] == ("zero", "one", 2) and got[2, 2] == (None, None, 1) and got[1, 0] == ("one", "zero", 0)

@@ -130,3 +130,43 @@ def test_load_songs_registers_view_and_quarantine(spark, tmp_path):
     load_songs(spark, lines, str(tmp_path / "q"))
     assert spark.sql("SELECT count(*) AS n FROM songs WHERE year > 2000").first().n == 2
     assert [r.line_id for r in spark.read.parquet(str(tmp_path / "q")).collect()] == [2]
+
+
+def test_function_stages_take_any_function_and_survive_saving(spark, tmp_path):
+    from pyspark.ml import Pipeline, PipelineModel
+
+    from ridgeline.models.features import FunctionStage
+
+    rows = spark.createDataFrame([(1, [3.0, 4.0]), (2, [6.0, 8.0]), (3, None)], "id int, v array<double>")
+    shift = 2.5
+    chain = Pipeline(stages=[FunctionStage(inputCol="v", outputCol="length", function=lambda v: sum(x * x for x in v) ** 0.5),
+                             FunctionStage(inputCol="length", outputCol="out", function=lambda x: x - shift)]).fit(rows.limit(1))
+    chain.save(str(tmp_path / "chain"))
+    loaded = PipelineModel.load(str(tmp_path / "chain")).transform(rows).orderBy("id").collect()
+    assert [(r.length, r.out) for r in loaded] == [(5.0, 2.5), (10.0, 7.5), (None, None)]
+
+
+def test_song_models_are_compared_on_seen_and_unseen_songs(spark, data_root):
+    import os
+
+    import numpy as np
+
+    from ridgeline.plans import songs
+
+    tables = os.path.join(data_root, "sf0.01")
+    errors = {r.model: (r.train_rmse, r.score_rmse) for r in songs.compare_song_models(spark, tables).collect()}
+    assert sorted(errors) == ["elastic_net", "gradient_descent", "tuned", "tuned_polynomial"]
+    rows = songs.song_features(spark, tables).toPandas()
+
+    def least_squares():
+        x = np.c_[np.ones(len(rows)), np.stack(rows["features"])]
+        train = (rows["source"] == "train").to_numpy()
+        w = np.linalg.lstsq(x[train], rows["label"][train], rcond=None)[0]
+        squares = (x @ w - rows["label"].to_numpy()) ** 2
+        return squares[train].mean() ** 0.5, squares[~train].mean() ** 0.5
+
+    seen, unseen = least_squares()
+    for model in ("elastic_net", "tuned"):
+        assert seen <= errors[model][0] <= 1.05 * seen and errors[model][1] <= 1.05 * unseen
+    last = songs.gradient_descent_errors(spark, tables).orderBy("iteration").collect()[-1].rmse
+    assert errors["gradient_descent"][0] <= last

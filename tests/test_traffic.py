@@ -169,3 +169,16 @@ def test_geojson_collections(spark):
         layers.setdefault(r.layer, 0)
         layers[r.layer] += 1
     assert layers == {"detectors": 1, "queues": 2}     # frames 05:03 and 05:04 (ages 2 and 3)
+
+
+def test_capacity_lane_changes_and_travel_times(spark):
+    at = _ts("2016-06-06 05:00:00")
+    rows = [(at, "E4N", 1000, 1, 30, 90), (at, "E4N", 1000, 1, 30, 60), (at, "E4N", 1000, 1, 20, 10)]
+    best = traffic.detector_capacity(traffic.fundamental_diagram(_valid(spark, rows))).first()
+    assert (best.max_flow, best.density_at_max) == (30, 20.0)
+    lanes = [(at, "E4N", km, lane, 10, speed) for km, speed, count in ((1000, 50, 3), (2000, 70, 2), (3000, 70, 2)) for lane in range(1, count + 1)]
+    change = traffic.lane_changes(_valid(spark, lanes)).collect()
+    assert [tuple(r) for r in change] == [("E4N", 1000, 2000, 3, 2, [3], [])]
+    # Sites 1,000 m apart with speeds 50 and 70 take 60 seconds; the second leg is driven at 70.
+    drive = traffic.travel_times(_valid(spark, lanes + lanes[:2])).first()
+    assert drive.sites == 3 and abs(drive.travel_seconds - 60 - 3600 / 70) < 1e-9
