@@ -4,16 +4,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+# Session setting: inputs with fewer partitions than this are dealt out again.  Unset, none are.
+MIN_PARTITIONS = "spark.ridgeline.minInputPartitions"
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least ``min_partitions`` tasks when it has fewer.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deals ``df`` over more tasks when the session asks for it.
 
     A small file with one row group is scanned by one task, which would then
     run all of the per-row work (regex parsing, shingling) on one core.
-    Large inputs already have far more partitions than cores and are
-    returned unchanged, so no shuffle is added where it would cost.
+    Sessions for a single machine set ``MIN_PARTITIONS`` (see
+    ``build_session``).  On a cluster, large inputs have enough partitions,
+    and a shuffle of the whole input would only cost.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    target = int(df.sparkSession.conf.get(MIN_PARTITIONS, "0"))
+    if target and df.rdd.getNumPartitions() < target:
         return df.repartition(target)
     return df

@@ -28,13 +28,17 @@ def _images(spark: SparkSession, tables_dir: str) -> DataFrame:
     return src.read_images(spark, table_path(tables_dir, "images"))
 
 
+def _image_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return src.valid_rows(src.read_image_table(spark, table_path(tables_dir, "images")))
+
+
 def read_images(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid images; invalid rows are quarantined with a reason."""
     return src.read_images(spark, table_path(tables_dir, "images"), work_path(spark, "image-quarantine"))
 
 
 def one_hot_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.one_hot_labels(_images(spark, tables_dir))
+    return ops.one_hot_labels(_image_rows(spark, tables_dir)).dropDuplicates(["image_id"])
 
 
 def reshape_images(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def label_names(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predicted_class(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ops.predicted_class(_images(spark, tables_dir))
+    return ops.predicted_class(_image_rows(spark, tables_dir)).dropDuplicates(["image_id"])
 
 
 def class_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,14 +97,14 @@ def predict_classes(spark: SparkSession, tables_dir: str, W=None, b=None) -> Dat
 
     Without weights, the nearest-centroid weights of the training split are used.
     """
-    images = _images(spark, tables_dir)
     if (W is None) != (b is None):
         raise ValueError("give both W and b, or neither")
     if W is None:
-        W, b = centroid_weights(src.split_rows(images, "train"))
+        W, b = centroid_weights(src.split_rows(_images(spark, tables_dir), "train"))
     cfg = nn.NetConfig(layers=(784, 10), activation="none")
     params = [np.asarray(W, dtype=np.float64), np.asarray(b, dtype=np.float64)]
-    return nn.predict(images, params, cfg).select("image_id", "split", "logits", "predicted")
+    scored = nn.predict(_image_rows(spark, tables_dir), params, cfg)
+    return scored.select("image_id", "split", "logits", "predicted").dropDuplicates(["image_id"])
 
 
 def _train(spark: SparkSession, tables_dir: str, cfg: nn.NetConfig, init=None, out: str | None = None):

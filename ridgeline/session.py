@@ -31,6 +31,9 @@ def build_session(master: str = "local[*]", app: str = "ridgeline",
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    if master.startswith("local"):
+        # A single machine mostly reads single files: see operators/partitioning.py.
+        spark.conf.set("spark.ridgeline.minInputPartitions", str(spark.sparkContext.defaultParallelism))
     return spark
 
 

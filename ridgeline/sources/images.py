@@ -32,10 +32,14 @@ def rejection_reason(n_pixels: int = N_PIXELS, n_classes: int = N_CLASSES):
     )
 
 
+def valid_rows(images: DataFrame) -> DataFrame:
+    """Valid rows, copies included.  Jobs that keep no pixels remove copies at the end, so pixels are not shuffled."""
+    return images.where(rejection_reason().isNull()).select("image_id", "split", "label", "pixels")
+
+
 def valid_images(images: DataFrame) -> DataFrame:
     """Valid rows, one per image_id (rows sharing an id are copies)."""
-    return (images.withColumn("_reason", rejection_reason()).where(F.col("_reason").isNull())
-            .drop("_reason").dropDuplicates(["image_id"]).select("image_id", "split", "label", "pixels"))
+    return valid_rows(images).dropDuplicates(["image_id"])
 
 
 def rejected_images(images: DataFrame) -> DataFrame:

@@ -108,11 +108,13 @@ class VersionedReadings:
         with such changes are written again.
         """
         base = self.version() if base is None else base
-        before = self.read(base, [r[0] for r in late.select(_date()).distinct().collect()])
+        dates = [r[0] for r in late.select(_date()).distinct().collect()]
+        # Only rows that came late have a delivery, so this reads no part of the original table.
+        before = self.read(base, dates).where(F.col("batch_id").isNotNull())
         delivery = F.struct(*DELIVERY)
         whole = F.col("ds_reference").isNotNull() & F.col("detector_number").isNotNull() & F.col("ts").isNotNull()
         newest = late.where(whole).groupBy(*READING_KEY).agg(F.max_by(F.struct(*TABLE_SCHEMA.names), delivery).alias("row"))
-        known = before.where(F.col("batch_id").isNotNull()).select(*READING_KEY, delivery.alias("known"))
+        known = before.select(*READING_KEY, delivery.alias("known"))
         newer = newest.join(known, READING_KEY, "left").where(
             F.col("known").isNull() | (F.struct("row.batch_id", "row.line_no") > F.col("known"))).select("row.*")
         added = late.where(~whole).join(before.select(*DELIVERY), DELIVERY, "left_anti").select(*TABLE_SCHEMA.names)

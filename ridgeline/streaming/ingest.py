@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ridgeline.sources.late_lines import LINES_SCHEMA, split_reading_lines
 from ridgeline.sources.readings import READING_COLUMNS
-from ridgeline.streaming.epochs import EpochTable
+from ridgeline.streaming.epochs import EpochNumbers, EpochTable
 
 
 def start_line_ingest(spark: SparkSession, source_dir: str, output_root: str, checkpoint: str,
@@ -23,8 +23,10 @@ def start_line_ingest(spark: SparkSession, source_dir: str, output_root: str, ch
     """
     good_table = EpochTable(spark, f"{output_root}/readings")
     bad_table = EpochTable(spark, f"{output_root}/quarantine")
+    numbers = EpochNumbers(spark, output_root, checkpoint, [good_table, bad_table])
 
-    def write_batch(batch: DataFrame, epoch: int) -> None:
+    def write_batch(batch: DataFrame, query_epoch: int) -> None:
+        epoch = numbers.number(query_epoch)
         if good_table.has(epoch) and bad_table.has(epoch):
             return
         parsed = split_reading_lines(batch).persist()

@@ -29,3 +29,10 @@ def test_stored_readings_read_pushes_nested_road(spark, data_root, tmp_path):
     readings.write_flow_parquet(readings.clean_readings(raw), path)
     plan = _plan(readings.read_flow_parquet(spark, path))
     assert "EqualTo(ds_reference.road,E4N)" in plan and "EqualTo(status,3)" in plan
+
+
+def test_image_scores_do_not_shuffle_pixels(spark, data_root):
+    from ridgeline.plans import images
+
+    plan = _plan(images.class_accuracy(spark, os.path.join(data_root, "sf0.001")))
+    assert "Exchange" in plan and "pixels" not in plan[:plan.rindex("Exchange")]

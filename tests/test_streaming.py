@@ -30,6 +30,33 @@ def test_stream_ingest_restarts_without_repeats(spark, tmp_path):
     assert [(r.batch_id, r.line_no) for r in quarantined_lines(spark, out).collect()] == [(1, 2)]
 
 
+def test_a_new_checkpoint_adds_to_the_output(spark, tmp_path):
+    # Made-up late lines, one batch for each of two checkpoints.
+    schema, out = "batch_id bigint, line_no int, line string", str(tmp_path / "out")
+    for batch in (1, 2, 2):
+        source = str(tmp_path / f"source-{batch}")
+        if not os.path.exists(source):
+            line = f"2016-06-06 05:0{batch}:00.000;E4N 1,000;49;1;10;60;0;3;0;0;0;MCS"
+            spark.createDataFrame([(batch, 1, line)], schema).write.parquet(source + "/a")
+        start_line_ingest(spark, source, out, str(tmp_path / f"checkpoint-{batch}")).awaitTermination()
+    assert sorted(r.batch_id for r in ingested_readings(spark, out).collect()) == [1, 2]
+
+
+def test_queue_ends_of_two_checkpoints_converge(spark, tmp_path):
+    import datetime
+
+    from ridgeline.streaming.queues import current_queue_ends, start_queue_detection
+
+    def reading(minute, flow):
+        return (datetime.datetime(2016, 6, 6, 5, minute), "E4N 1,000", 49, 1, flow, 60, 0, 3, 0, 0, 0, "MCS")
+
+    for part, rows in enumerate([[reading(0, 5), reading(2, 5)], [reading(1, 50), reading(3, 60)]]):
+        source = str(tmp_path / f"source-{part}")
+        spark.createDataFrame(rows, READINGS_SCHEMA).write.parquet(source + "/a")
+        start_queue_detection(spark, source, str(tmp_path / "out"), str(tmp_path / f"checkpoint-{part}")).awaitTermination()
+    assert sorted(r.ts.minute for r in current_queue_ends(spark, str(tmp_path / "out")).collect()) == [1, 3]
+
+
 def test_merge_keeps_latest_delivery(spark):
     from collections import Counter
     import datetime
