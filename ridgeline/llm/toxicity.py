@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.llm.storage import stored
 from ridgeline.session import ship_package
 
 ORDERS = (3, 4, 5)
@@ -162,7 +163,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, train: Column, sample_docum
              .agg(F.max("toxic").cast("boolean").alias("toxic")))
     share = sample_documents / max(known.count(), 1)
     picked = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < F.lit(int(share * 1_000_000)))
-    sample = docs.select("doc_id", "text").where("text is not null").join(picked, "doc_id").select("text", "toxic")
+    # Sent to all tasks: there are about ``sample_documents`` of these ids, whatever the corpus.
+    sample = stored(docs.select("doc_id", "text").where("text is not null").join(F.broadcast(picked), "doc_id").select("text", "toxic"))
     sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(True, 0), sizes.get(False, 0)
     if not toxic or not other:
