@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.llm.hashing import text_buffers
-from ridgeline.llm.shingles import ranges, shingles_by_text, weighted_shingles
+from ridgeline.llm.shingles import ranges, shingles_by_text, slices, weighted_shingles
 from ridgeline.llm.storage import stored
 
 BLOCK_BYTES = 1 << 20
@@ -81,11 +81,33 @@ def _cell_bounds(rows: pa.RecordBatch) -> np.ndarray:
     return np.r_[0, np.flatnonzero((a[1:] != a[:-1]) | (b[1:] != b[:-1])) + 1, len(rows)]
 
 
+def texts_without_partner(texts: DataFrame, similarity: float) -> DataFrame:
+    """The texts, by ``id`` (hash of the ``node``), that cannot be as similar as ``similarity`` to any other of ``texts``.
+
+    A text shares at least that part of its shingles with a similar one, so
+    one with more shingles that no other text has is out.
+    """
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in slices(batch["text"]):
+                elements, text = shingles_by_text(*weighted_shingles(batch["text"].slice(start, end - start)))
+                total = np.bincount(text, minlength=end - start)
+                yield pa.record_batch([pa.array(elements.view(np.int64)), batch["id"].slice(start, end - start).take(pa.array(text)),
+                                       pa.array(total[text])], names=["element", "id", "total"])
+
+    ids = texts.select(F.xxhash64("node").alias("id"), "text")
+    alone = (ids.mapInArrow(spread, "element bigint, id bigint, total bigint").groupBy("element")
+             .agg(F.count("*").alias("n"), F.min("id").alias("id"), F.min("total").alias("total")).where("n = 1"))
+    return alone.groupBy("id").agg(F.count("*").alias("own"), F.min("total").alias("total")).where(
+        F.col("total") - F.col("own") < F.col("total") * similarity).select("id")
+
+
 def links_between(placed: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """Links ``a``, ``b`` that join all components with similar texts in a common band.
 
     ``placed`` has a row ``band``, ``node``, ``component`` for each band of a
-    text, ``texts`` the ``text`` of each ``node``.  Every text belongs to one
+    text, ``texts`` the ``text`` of each ``node``.  Texts that cannot have a
+    partner are left out first.  Every other text belongs to one
     block: a part of the largest band it is in, of about ``BLOCK_BYTES``.  Two
     blocks that meet in a band are compared as a whole, in one cell.  A cell
     returns one link for each component it joins to another, so the result
@@ -93,7 +115,9 @@ def links_between(placed: DataFrame, texts: DataFrame, similarity: float) -> Dat
     """
     bands = (placed.groupBy("band").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low != high").select("band", "n"))
-    open_rows = placed.join(bands, "band")
+    near = stored(placed.join(bands, "band"))
+    lonely = texts_without_partner(texts.join(near.select("node").distinct(), "node"), similarity)
+    open_rows = stored(near.join(lonely, F.xxhash64("node") == lonely["id"], "left_anti"))
     homes = stored(open_rows.groupBy("node")
                    .agg(F.max(F.struct("n", "band"))["band"].alias("home"), F.first("component").alias("component"))
                    .join(texts, "node"))
@@ -107,9 +131,11 @@ def links_between(placed: DataFrame, texts: DataFrame, similarity: float) -> Dat
     cells = (sides[0].join(sides[1], "band")
              .where("block_a <= block_b and least(low_a, low_b) != greatest(high_a, high_b)")
              .select("block_a", "block_b").distinct())
+    # A cell takes time in proportion to the square of its size, so small cells are not gathered in few tasks.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = (cells.withColumn("block", F.explode(F.array_distinct(F.array("block_a", "block_b"))))
             .join(blocks, "block").select("block_a", "block_b", "node", "component", "text")
-            .repartition("block_a", "block_b").sortWithinPartitions("block_a", "block_b"))
+            .repartition(tasks, "block_a", "block_b").sortWithinPartitions("block_a", "block_b"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cells, bounds in whole_cells(batches):

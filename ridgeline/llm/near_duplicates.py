@@ -13,7 +13,6 @@ from ridgeline.llm.blocks import links_between
 from ridgeline.llm.hashing import mix
 from ridgeline.llm.shingles import SIGNATURE_SIZE, bag_signatures, slices, weighted_overlap, weighted_shingles
 from ridgeline.llm.storage import stored
-from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.session import ship_package
 
 SIMILARITY = 0.8
@@ -82,6 +81,21 @@ def components(links: DataFrame) -> DataFrame:
             return now
 
 
+def nearest_centre(links: DataFrame, central: DataFrame) -> DataFrame:
+    """Most central pivot that each linked text leads to in two steps: ``node``, ``component``.
+
+    Texts with the same pivot are connected.  Connected texts may have
+    different ones, so this is no full search for components, but it takes one step.
+    """
+    best = F.max(F.struct("central", "a"))["a"]
+    up = (links.join(central, links["a"] == central["node"]).select("central", "a", "b")
+          .union(central.join(links.select("a").distinct(), central["node"] == F.col("a")).select("central", "a", "a"))
+          .groupBy(F.col("b").alias("node")).agg(best.alias("component")))
+    up = stored(up)
+    further = up.select(F.col("node").alias("component"), F.col("component").alias("further"))
+    return up.join(further, "component").select("node", F.col("further").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Class of near duplicates of every document: ``doc_id``, ``node``, ``component``, ``class_id``.
 
@@ -92,41 +106,29 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     Every row of ``docs`` gives a row; ``node`` is the key of its text and
     ``component`` that of the class.
 
-    Equal texts are compared once.  In each band bucket, all texts outside a
-    pivot's class are checked against the pivot, with a new pivot each round.
-    That joins large groups of copies at a cost in proportion to their size.
-    Texts of a bucket that are in different classes after that are compared
-    with each other in blocks, so no link that could join two classes is left
-    out.
+    Equal texts are compared once.  First, each band bucket checks its texts
+    against one pivot: the text that is in the largest buckets, since it lies
+    in the middle of its group and so reaches most of it.  That joins large
+    groups of copies at a cost in proportion to their size.  Texts of a bucket
+    that are in different classes after that are compared with each other in
+    blocks, so no link that could join two classes is left out.
     """
     ship_package(docs.sparkSession)
     signed = stored(text_bands(docs))
     nodes = signed.groupBy("node").agg(F.first("bands").alias("bands"))
     buckets = nodes.select("node", F.explode("bands").alias("band"))
-    shared = buckets.groupBy("band").count().where("count > 1").select("band")
-    members = stored(buckets.join(shared, "band"))
-    size = members.count()
+    members = stored(buckets.join(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
+    central = stored(members.groupBy("node").agg(F.sum("n").alias("central")))
     texts = stored(docs.select(text_key().alias("node"), F.coalesce("text", F.lit("")).alias("text"))
-                   .join(bounded_broadcast(members.select("node").distinct()), "node")
-                   .groupBy("node").agg(F.first("text").alias("text")))
-    links = texts.select(F.col("node").alias("a"), F.col("node").alias("b"))
-    before, turn = float("inf"), 0
-    while True:
-        found = components(links)
-        placed = stored(members.join(found, "node"))
-        cells = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-        apart = (cells.groupBy("band").agg(((F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))) / 2).alias("pairs"))
-                 .agg(F.coalesce(F.sum("pairs"), F.lit(0))).first()[0])
-        if apart <= size or float(apart) > 0.7 * before:  # few pairs left, or pivots no longer join many
-            break
-        # First one pivot for a whole group, which is cheap; then another in each band, which joins loose groups.
-        draw = F.xxhash64("node", "band", F.lit(turn)) if turn else F.xxhash64("node")
-        pivots = placed.groupBy("band").agg(F.min(F.struct(draw.alias("draw"), "node", "component")).alias("pivot"))
-        pairs = (placed.join(pivots, "band").where("component != pivot.component")
-                 .select(F.col("pivot.node").alias("a"), F.col("node").alias("b")).distinct())
-        links = stored(links.union(similar_pairs(pairs, texts, similarity)))
-        before, turn = float(apart), turn + 1
-    found = components(links.union(links_between(placed, texts, similarity)))
+                   .join(central.select("node"), "node").groupBy("node").agg(F.first("text").alias("text")))
+    pivots = (members.join(central, "node").groupBy("band")
+              .agg(F.max(F.struct("central", "node"))["node"].alias("pivot")))
+    pairs = members.join(pivots, "band").where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
+    links = stored(similar_pairs(pairs.distinct(), texts, similarity))
+    placed = members.join(nearest_centre(links, central), "node", "left").select(
+        "band", "node", F.coalesce("component", "node").alias("component"))
+    rest = stored(links_between(placed, texts, similarity))
+    found = components(links.union(rest))
     classes = signed.select("doc_id", "node").join(found, "node", "left").select(
         "doc_id", "node", F.coalesce("component", "node").alias("component"))
     names = classes.groupBy("component").agg(F.min("doc_id").alias("class_id"))
@@ -139,7 +141,7 @@ def keep_one(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     All columns are kept.  Of rows that repeat an id and text, one stays.
     """
     classes = near_duplicates(docs, similarity)
-    kept = (classes.groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("kept"))
-            .select(F.col("kept.doc_id").alias("_id"), F.col("kept.node").alias("_node")))
-    return (docs.withColumn("_node", text_key()).join(kept, "_node").where(F.col("doc_id").eqNullSafe(F.col("_id")))
-            .dropDuplicates(["_node"]).drop("_id", "_node"))
+    kept = classes.groupBy("component").agg(F.min(F.struct("doc_id", "node")).alias("kept")).select("kept.*")
+    rows = docs.select(F.struct(*docs.columns).alias("row"), text_key().alias("node"))
+    return (rows.join(kept, "node").where(F.col("row.doc_id").eqNullSafe(F.col("doc_id")))
+            .dropDuplicates(["node"]).select("row.*"))
