@@ -13,6 +13,7 @@ from ridgeline.llm.blocks import links_between
 from ridgeline.llm.hashing import mix
 from ridgeline.llm.shingles import SIGNATURE_SIZE, bag_signatures, slices, weighted_overlap, weighted_shingles
 from ridgeline.llm.storage import stored
+from ridgeline.operators.joins import bounded_broadcast
 from ridgeline.session import ship_package
 
 SIMILARITY = 0.8
@@ -120,7 +121,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     members = stored(buckets.join(buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "band"))
     central = stored(members.groupBy("node").agg(F.sum("n").alias("central")))
     texts = stored(docs.select(text_key().alias("node"), F.coalesce("text", F.lit("")).alias("text"))
-                   .join(central.select("node"), "node").groupBy("node").agg(F.first("text").alias("text")))
+                   .join(bounded_broadcast(central.select("node")), "node").groupBy("node").agg(F.first("text").alias("text")))
     pivots = (members.join(central, "node").groupBy("band")
               .agg(F.max(F.struct("central", "node"))["node"].alias("pivot")))
     pairs = members.join(pivots, "band").where("node != pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b"))
