@@ -42,6 +42,14 @@ def test_words_and_slices():
     assert [t for s in slices for t in s["text"].to_pylist()] == texts.to_pylist() and len(slices) > 3
 
 
+def test_words_of_a_slice_are_those_of_its_texts():
+    texts = [f"Text {i} {prose(i, 40)}" for i in range(2000)]
+    batch = pa.record_batch([pa.array(texts)], names=["text"])
+    slices = list(words.text_slices([batch], limit=100_000))
+    found = [w for s in slices for w in words.split_words(s["text"])[0].cast(pa.large_binary()).to_pylist()]
+    assert len(slices) > 3 and found == [w.encode() for t in texts for w in words_of(t)]
+
+
 def direct_resampling(docs, target):
     def features(text):
         w = words_of(text)
