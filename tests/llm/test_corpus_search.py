@@ -113,6 +113,14 @@ def test_benchmark_search_equals_a_direct_one(spark, part_bytes):
     assert sorted(rows, key=str) == direct_search(docs, items)
 
 
+def test_benchmark_search_finds_items_in_every_text_of_a_large_batch(spark):
+    # Made-up texts of 300 KB, more in one partition than a task handles at once.
+    item = prose(5, 20)
+    docs = spark.range(60, numPartitions=1).selectExpr("id AS doc_id", f"concat('Text ', id, ' {item.upper()}', ' ', repeat('Zq', 150000)) AS text")
+    found = decontamination.find_items(docs, spark.createDataFrame([(1, item)], "item_id bigint, text string")).collect()
+    assert [[(p["start"], p["end"]) for p in r["passages"]] for r in found] == [[(2, 22)]] * 60 and all(r["items"] == ["1"] for r in found)
+
+
 def test_benchmark_search_without_rows(spark):
     items = spark.createDataFrame([(1, prose(1, 20))], "item_id bigint, text string")
     assert decontamination.find_items(table(spark, []), items).count() == 0
