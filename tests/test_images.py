@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,15 @@ def test_every_pass_has_each_row_once_in_a_new_order():
     assert [tuple(r) for r in nn.batch_rows(blocks, 0, 50, 170).T.tolist()] == sum(passes, [])[50:170]
 
 
+def test_a_shard_keeps_only_the_rows_of_its_steps():
+    rows = [(b, p, b * 100 + p) for b in (3, 1) for p in range(50)]
+    batches = [pa.record_batch([pa.array([b for b, _, _ in part]), pa.array([p for _, p, _ in part]), pa.array([v % 10 for _, _, v in part]),
+                                pa.array([[float(v), 1.0] for _, _, v in part], pa.list_(pa.float32()))],
+                               names=["block", "position", "label", "pixels"]) for part in (rows[:70], rows[70:])]
+    x, y = nn.held_rows(iter(batches), np.array([1 << 32 | 7, 1 << 32 | 49, 3 << 32]), 2)
+    assert x.dtype == np.float32 and x.tolist() == [[107, 1], [149, 1], [300, 1]] and y.tolist() == [7, 9, 0]
+
+
 def test_batch_metrics_are_those_of_one_named_batch(blocks_of_light):
     train, test = blocks_of_light.where("split = 'train'"), blocks_of_light.where("split = 'test'")
     cfg = nn.NetConfig(layers=(784, 12, 10), steps=1, every=1, shards=3, lr=0.05)
