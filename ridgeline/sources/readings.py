@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ShortType, StringType, StructField, StructType, TimestampNTZType
 
 from ridgeline.functions.sites import lane_from_code, parse_site
+from ridgeline.operators.partitioning import open_folders
 
 READING_COLUMNS = [
     "ts", "ds_reference", "detector_number", "traffic_direction", "flow_in",
@@ -61,11 +62,12 @@ def write_flow_parquet(cleaned: DataFrame, path: str) -> int:
     from an observation of the write itself rather than a second scan.
     """
     obs = Observation("flow_parquet_write")
-    (
-        cleaned.withColumn("date", F.to_date("ts"))
-        .observe(obs, F.count(F.lit(1)).alias("rows"))
-        .write.mode("errorifexists").partitionBy("date").parquet(path)
-    )
+    with open_folders(cleaned.sparkSession):
+        (
+            cleaned.withColumn("date", F.to_date("ts"))
+            .observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("errorifexists").partitionBy("date").parquet(path)
+        )
     return int(obs.get["rows"])
 
 

@@ -182,3 +182,22 @@ def test_capacity_lane_changes_and_travel_times(spark):
     # Sites 1,000 m apart with speeds 50 and 70 take 60 seconds; the second leg is driven at 70.
     drive = traffic.travel_times(_valid(spark, lanes + lanes[:2])).first()
     assert drive.sites == 3 and abs(drive.travel_seconds - 60 - 3600 / 70) < 1e-9
+
+
+def test_a_write_by_date_keeps_all_rows_with_few_open_folders(spark, tmp_path):
+    import datetime
+
+    from pyspark.sql import functions as F
+
+    from ridgeline.operators import partitioning
+
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    start = datetime.datetime(2024, 1, 1)
+    rows = spark.createDataFrame([(i, start + datetime.timedelta(days=i % 7)) for i in range(700)], "i int, ts timestamp_ntz")
+    with partitioning.open_folders(spark, 3):
+        assert spark.conf.get(name) == "3"
+        rows.coalesce(1).withColumn("date", F.to_date("ts")).write.partitionBy("date").parquet(str(tmp_path / "few"))
+    assert spark.conf.get(name) == before
+    back = spark.read.parquet(str(tmp_path / "few"))
+    assert sorted((r.i, r.date) for r in back.collect()) == [(i, (start + datetime.timedelta(days=i % 7)).date()) for i in range(700)]
