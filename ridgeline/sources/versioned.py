@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType
 
+from ridgeline.operators.partitioning import open_folders
 from ridgeline.session import stored
 from ridgeline.sources.readings import READING_COLUMNS, READINGS_SCHEMA
 
@@ -92,7 +93,8 @@ class VersionedReadings:
     def replace_dates(self, rows: DataFrame, dates: list[str], base: int) -> int:
         """Publishes version ``base + 1``, in which ``rows`` are all readings of ``dates``; fails if it exists."""
         folder = f"dates-{uuid.uuid4().hex}"
-        rows.select(*TABLE_SCHEMA.names, _date().alias("date")).write.partitionBy("date").parquet(f"{self.root}/{folder}")
+        with open_folders(self.spark):
+            rows.select(*TABLE_SCHEMA.names, _date().alias("date")).write.partitionBy("date").parquet(f"{self.root}/{folder}")
         written = {s.getPath().getName() for s in self._files.listStatus(self._path(folder))}
         changed = {day: folder if f"date={day}" in written else None for day in dates}  # None: no readings are left
         content = self._content(base)
