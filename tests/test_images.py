@@ -113,6 +113,33 @@ def test_a_shard_keeps_only_the_rows_of_its_steps():
     assert x.dtype == np.float32 and x.tolist() == [[107, 1], [149, 1], [300, 1]] and y.tolist() == [7, 9, 0]
 
 
+def test_a_round_of_any_length_keeps_the_rows_of_few_steps(blocks_of_light, monkeypatch):
+    kept = []
+    monkeypatch.setattr(nn, "held_rows", lambda runs, places, width, held=nn.held_rows: kept.append(len(places)) or held(runs, places, width))
+    cfg = nn.NetConfig(layers=(784, 10), activation="none", init="zeros", steps=130, batch=2, steps_per_job=130, shards=2)
+    dealt = blocks_of_light.select("image_id", "label", "pixels", (F.col("image_id") % 6).cast("int").alias("block"),
+                                   (F.col("image_id") / 6).cast("int").alias("position"))
+    owned = [{b: 100 for b in range(6) if b % 2 == shard} for shard in (0, 1)]
+    rows = nn._in_step_order(dealt, cfg, owned, 0, 130).where("shard = 1").select("first", "block", "position", "label", "pixels")
+    state = type("Shared", (), {"value": [nn.flatten(nn.init_params(cfg))] * 3})
+    run = nn._shard_runner(cfg, owned, state, 0, 130, frozenset())
+    found = {b["model"][0].as_py(): b["values"][0].as_py() for b in run((pa.scalar(1),), iter(rows.toArrow().to_batches(70)))}
+    assert kept == [100, 100, 60]
+    # The same steps with all of their rows at hand.
+    table = {(r.block, r.position): r for r in dealt.collect()}
+    taken = [table[b, p] for b, p in nn.batch_rows(owned[1], cfg.seed, 0, 260).T.tolist()]
+    x, y = np.array([r.pixels for r in taken], np.float32), np.array([r.label for r in taken])
+    zeros = nn.init_params(cfg)
+    params, *_ = nn.train_steps(cfg, zeros, zeros, zeros, x, y, np.arange(260), 1, 0, 130)
+    assert found["params"] == nn.flatten(params).tobytes()
+
+
+def test_scoring_takes_large_batches_in_slices():
+    batch = pa.record_batch({"pixels": pa.array([[float(i), 1.0] for i in range(2_500)], pa.list_(pa.float32()))})
+    parts = [x for _, x in nn.row_slices(iter([batch, batch.slice(0, 0)]))]
+    assert [len(x) for x in parts] == [1_000, 1_000, 500] and parts[2][0].tolist() == [2_000, 1]
+
+
 def test_batch_metrics_are_those_of_one_named_batch(blocks_of_light):
     train, test = blocks_of_light.where("split = 'train'"), blocks_of_light.where("split = 'test'")
     cfg = nn.NetConfig(layers=(784, 12, 10), steps=1, every=1, shards=3, lr=0.05)
