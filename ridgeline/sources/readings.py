@@ -58,13 +58,16 @@ def clean_readings(readings: DataFrame) -> DataFrame:
 def write_flow_parquet(cleaned: DataFrame, path: str) -> int:
     """Write cleaned readings as Parquet partitioned by calendar date of ``ts``.
 
+    The rows of a date are brought together first, in parts of moderate size.
+    A task so writes few dates and holds little, in whatever order readings come.
+
     Fails if ``path`` exists.  Returns the number of rows written, taken
     from an observation of the write itself rather than a second scan.
     """
     obs = Observation("flow_parquet_write")
     with open_folders(cleaned.sparkSession):
         (
-            cleaned.withColumn("date", F.to_date("ts"))
+            cleaned.withColumn("date", F.to_date("ts")).hint("rebalance", "date")
             .observe(obs, F.count(F.lit(1)).alias("rows"))
             .write.mode("errorifexists").partitionBy("date").parquet(path)
         )

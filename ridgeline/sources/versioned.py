@@ -94,7 +94,8 @@ class VersionedReadings:
         """Publishes version ``base + 1``, in which ``rows`` are all readings of ``dates``; fails if it exists."""
         folder = f"dates-{uuid.uuid4().hex}"
         with open_folders(self.spark):
-            rows.select(*TABLE_SCHEMA.names, _date().alias("date")).write.partitionBy("date").parquet(f"{self.root}/{folder}")
+            dated = rows.select(*TABLE_SCHEMA.names, _date().alias("date")).hint("rebalance", "date")
+            dated.write.partitionBy("date").parquet(f"{self.root}/{folder}")
         written = {s.getPath().getName() for s in self._files.listStatus(self._path(folder))}
         changed = {day: folder if f"date={day}" in written else None for day in dates}  # None: no readings are left
         content = self._content(base)

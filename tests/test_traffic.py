@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators import traffic
 from ridgeline.operators.windows import previous_row
+from ridgeline.sources import readings
 
 VALID = "ts timestamp_ntz, road string, km_ref int, lane smallint, flow_in smallint, average_speed smallint"
 
@@ -184,6 +185,15 @@ def test_capacity_lane_changes_and_travel_times(spark):
     assert drive.sites == 3 and abs(drive.travel_seconds - 60 - 3600 / 70) < 1e-9
 
 
+def test_stored_readings_of_a_date_come_from_one_task(spark, tmp_path):
+    # Every partition holds readings of all thirty dates.
+    cleaned = spark.range(0, 240, 1, 4).select(F.expr("timestamp_ntz'2021-05-01' + make_dt_interval(cast(id % 30 as int))").alias("ts"), "id")
+    path = str(tmp_path / "store")
+    assert readings.write_flow_parquet(cleaned, path) == 240
+    stored = spark.read.parquet(path)
+    assert {r.id for r in stored.collect()} == set(range(240)) and len(stored.inputFiles()) == 30
+
+
 def test_a_write_by_date_keeps_all_rows_with_few_open_folders(spark, tmp_path):
     import datetime
 
